@@ -1,0 +1,47 @@
+"""Column expressions that read big-endian integers out of a binary column.
+
+All offsets are 0-based byte offsets given as Columns or ints. Every reader
+returns null when the bytes are not all present, so callers can chain them on
+untrusted frames without a length check turning into a wrong number.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _lit(value) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
+def read_uint(data: Column, offset, width: int) -> Column:
+    """Unsigned big-endian integer of ``width`` bytes at ``offset``, or null."""
+    off = _lit(offset)
+    raw = F.conv(F.hex(F.substr(data, off + 1, F.lit(width))), 16, 10).cast("long")
+    return F.when(F.octet_length(data) >= off + width, raw)
+
+
+def read_u8(data: Column, offset) -> Column:
+    return read_uint(data, offset, 1)
+
+
+def read_u16(data: Column, offset) -> Column:
+    return read_uint(data, offset, 2)
+
+
+def read_u32(data: Column, offset) -> Column:
+    return read_uint(data, offset, 4)
+
+
+def read_u16_le(data: Column, offset) -> Column:
+    """Unsigned little-endian 16-bit integer, or null."""
+    off = _lit(offset)
+    return read_u8(data, off) + read_u8(data, off + 1) * 256
+
+
+def read_u32_le(data: Column, offset) -> Column:
+    """Unsigned little-endian 32-bit integer, or null."""
+    off = _lit(offset)
+    return (read_u8(data, off) + read_u8(data, off + 1) * 256
+            + read_u8(data, off + 2) * 65536 + read_u8(data, off + 3) * 16777216)
