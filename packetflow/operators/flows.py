@@ -282,6 +282,8 @@ def _counter_aggs(keep_packets: bool) -> list[Column]:
         F.count_if(fwd).alias("forward_packet_count"),
         F.sum(F.when(fwd, F.col("bytes")).otherwise(F.lit(0))).alias("forward_byte_count"),
         F.max_by(F.col("_next_ts"), F.struct("ts_us", "seq")).alias("next_us"),
+        F.min_by(F.col("seq"), F.struct("ts_us", "seq")).alias("first_seq"),
+        F.min_by(F.col("swapped"), F.struct("ts_us", "seq")).alias("initiator_swapped"),
     ]
     if keep_packets:
         aggs.append(
@@ -304,7 +306,7 @@ def _flows_raw(packets: DataFrame, settings: FlowSettings, keep_packets: bool,
 
 
 def _finish(raw: DataFrame, settings: FlowSettings, keep_packets: bool,
-            with_reason: bool) -> DataFrame:
+            with_reason: bool, extra: tuple[str, ...] = ()) -> DataFrame:
     df = raw
     if with_reason:
         last_seen = raw.groupBy("sensor_id").agg(F.max("end_us").alias("_sensor_last"))
@@ -333,6 +335,9 @@ def _finish(raw: DataFrame, settings: FlowSettings, keep_packets: bool,
         cols.append("packets")
     if with_reason:
         cols.append("close_reason")
+    if "next_start" in extra:
+        df = df.withColumn("next_start", F.timestamp_micros("next_us"))
+    cols.extend(extra)
     return df.select(*cols)
 
 
@@ -351,6 +356,20 @@ def build_flows(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVI
     return _finish(raw, settings, keep_packets, with_reason=True)
 
 
+def flow_table(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVITY_TIMEOUT,
+               max_duration: float = DEFAULT_MAX_DURATION, keep_packets: bool = False,
+               extra: tuple[str, ...] = ("next_start", "first_seq"),
+               drop_repeats: bool = True) -> DataFrame:
+    """Flows with ``close_reason`` plus bookkeeping columns for lifecycle reports.
+
+    ``next_start`` is the start of the key's next flow (null for its last
+    flow) and ``first_seq`` the seq of the flow's first packet.
+    """
+    settings = FlowSettings(inactivity_timeout, max_duration)
+    raw = _flows_raw(packets, settings, keep_packets, drop_repeats)
+    return _finish(raw, settings, keep_packets, with_reason=True, extra=extra)
+
+
 def flow_counters(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVITY_TIMEOUT,
                   max_duration: float = DEFAULT_MAX_DURATION,
                   drop_repeats: bool = True) -> DataFrame:
