@@ -9,6 +9,8 @@ result as a DataFrame. The operators they compose live in
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,11 @@ from packetflow.operators.flows import (
     idle_sessions as _idle_sessions,
     packet_flow_assignment as _assignment,
 )
-from packetflow.session import ensure_utc
-from packetflow.sources.tables import read_frames, read_packet_records, read_table
+from packetflow.plans import batch, upsert
+from packetflow.schemas import FLOW_COLUMNS, FLOW_COUNTER_COLUMNS, PACKET_COLUMNS
+from packetflow.session import ensure_utc, new_run_folder
+from packetflow.sources import pcap
+from packetflow.sources.tables import read_frames, read_packet_records, read_table, table_path
 
 # Report parameters: the time at which expiry and evictions are judged, the
 # time given to packets without one, and the size of the bounded flow table.
@@ -262,3 +267,70 @@ def late_frame_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_quality.capture_gaps(_frames(spark, data_dir).select("sensor_id", "timestamp"))
+
+
+# Capture files
+
+def _capture_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_table(spark, data_dir, "capture_files")
+
+
+def scan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pcap.scan_captures(_capture_listing(spark, data_dir))
+
+
+def capture_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pcap.capture_file_inventory(_capture_listing(spark, data_dir))
+
+
+# Batch jobs that write tables; each run writes to a fresh folder under the
+# session's checkpoint root and returns what it wrote.
+
+def packet_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_folder(spark, "packet-table")
+    paths = batch.packet_table_load(spark, table_path(data_dir, "frames"), out)
+    return batch.read_partitioned(spark, paths["packets"], PACKET_COLUMNS)
+
+
+def flows_from_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_folder(spark, "flows-from-frames")
+    paths = batch.flows_from_frames(spark, table_path(data_dir, "frames"), out)
+    return batch.read_partitioned(spark, paths["flows"], FLOW_COLUMNS)
+
+
+def flows_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_folder(spark, "flows-from-captures")
+    paths = batch.flows_from_captures(spark, table_path(data_dir, "capture_files"), out)
+    return batch.read_partitioned(spark, paths["flows"], FLOW_COLUMNS)
+
+
+def packet_log_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_folder(spark, "packet-log")
+    paths = batch.packet_log_from_captures(spark, table_path(data_dir, "capture_files"), out)
+    return spark.read.parquet(paths["lines"]).select("sensor_id", "day", "line_no", "line")
+
+
+def clean_packet_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_folder(spark, "clean-packets")
+    paths = batch.clean_packet_table_load(spark, table_path(data_dir, "packet_records"), out,
+                                          DEFAULT_TIME)
+    return batch.read_partitioned(spark, paths["packets"], PACKET_COLUMNS)
+
+
+def flows_from_packet_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_folder(spark, "flows-from-records")
+    paths = batch.flows_from_packet_records(spark, table_path(data_dir, "packet_records"), out,
+                                            DEFAULT_TIME)
+    return batch.read_partitioned(spark, paths["flows"], FLOW_COLUMNS)
+
+
+def flow_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table from frames before AS_OF, then merge the frames from AS_OF on."""
+    frames = _frames(spark, data_dir)
+    edge = F.lit(AS_OF).cast("timestamp")
+    root = new_run_folder(spark, "flow-table")
+    table = os.path.join(root, "flows")
+    upsert.create_flow_table(frames.filter(F.col("timestamp") < edge), table)
+    upsert.upsert_flow_table(spark, table, frames, AS_OF, root)
+    return spark.read.parquet(table).select(*FLOW_COUNTER_COLUMNS)
