@@ -34,6 +34,8 @@ from packetflow.plans import batch, upsert
 from packetflow.schemas import FLOW_COLUMNS, FLOW_COUNTER_COLUMNS, PACKET_COLUMNS
 from packetflow.session import ensure_utc, new_run_folder
 from packetflow.sources import pcap
+from packetflow.streaming import flows as streaming_flows
+from packetflow.streaming import packets as streaming_packets
 from packetflow.sources.tables import read_frames, read_packet_records, read_table, table_path
 
 # Report parameters: the time at which expiry and evictions are judged, the
@@ -334,3 +336,135 @@ def flow_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert.create_flow_table(frames.filter(F.col("timestamp") < edge), table)
     upsert.upsert_flow_table(spark, table, frames, AS_OF, root)
     return spark.read.parquet(table).select(*FLOW_COUNTER_COLUMNS)
+
+
+# Streams. Each run reads the stored frames as a stream (the table's file is
+# the landing glob), keeps its checkpoint and outputs in a fresh folder under
+# the checkpoint root and returns the final result once the input is used up.
+
+LATENESS = 60.0
+
+
+def _frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    landing = os.path.join(data_dir, "frame[s].parquet")
+    return streaming_flows.frame_stream(spark, landing)
+
+
+def _run_flow_stream(spark: SparkSession, data_dir: str, lateness: float = LATENESS
+                     ) -> "streaming_flows.FlowStream":
+    root = new_run_folder(spark, "flow-stream")
+    job = streaming_flows.FlowStream(os.path.join(root, "checkpoint"),
+                                     os.path.join(root, "flows"), lateness=lateness)
+    job.start(_frame_stream(spark, data_dir)).awaitTermination()
+    return job
+
+
+def stream_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "packet-stream")
+    out = os.path.join(root, "packets")
+    q = streaming_packets.write_stream(
+        streaming_packets.packet_stream(_frame_stream(spark, data_dir)), out,
+        os.path.join(root, "checkpoint"))
+    q.awaitTermination()
+    return spark.read.parquet(out).select(*PACKET_COLUMNS)
+
+
+def stream_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = _run_flow_stream(spark, data_dir)
+    job.drain(spark)
+    return job.emitted(spark).select(*FLOW_COLUMNS)
+
+
+def stream_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = _run_flow_stream(spark, data_dir)
+    job.drain(spark)
+    idle = job.emitted(spark).filter(F.col("close_reason") == "idle")
+    return idle.select("sensor_id", "src_ip", "dst_ip", "src_port", "dst_port", "protocol",
+                       "start_time", "end_time")
+
+
+def stream_flush(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = _run_flow_stream(spark, data_dir)
+    job.flush(spark)
+    return job.emitted(spark).filter(F.col("close_reason") == "flush").select(*FLOW_COLUMNS)
+
+
+def live_flows_from_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = _run_flow_stream(spark, data_dir)
+    job.flush(spark)
+    return job.emitted(spark).select(*FLOW_COLUMNS)
+
+
+def stream_late_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: eligible packets dropped as later than the allowed lateness,
+    and flows emitted, for a stream run with a 10 s lateness bound."""
+    job = _run_flow_stream(spark, data_dir, lateness=10.0)
+    job.flush(spark)
+    emitted = job.emitted(spark).groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("flows"), F.sum("packet_count").cast("long").alias("packets"))
+    return job.late_counts(spark).join(emitted, "sensor_id", "full").select(
+        "sensor_id", F.coalesce("dropped_late", F.lit(0)).cast("long").alias("dropped_late"),
+        F.coalesce("packets", F.lit(0)).cast("long").alias("packets_in_flows"),
+        F.coalesce("flows", F.lit(0)).cast("long").alias("flows"))
+
+
+def _live_log(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    root = new_run_folder(spark, "live-log")
+    paths = streaming_packets.run_folder_paths(root, "lines", "text", "counters", "report",
+                                               "checkpoint")
+    consumers = {
+        "packet_log": streaming_packets.log_line_consumer(paths["lines"], paths["text"]),
+        "capture_counters": streaming_packets.capture_counter_consumer(paths["counters"]),
+    }
+    stream = streaming_packets.decoded_stream(_frame_stream(spark, data_dir))
+    streaming_packets.fan_out(stream, consumers, paths["checkpoint"],
+                              paths["report"]).awaitTermination()
+    return paths
+
+
+def live_packet_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _live_log(spark, data_dir)
+    return spark.read.parquet(paths["lines"]).select("sensor_id", "seq", "line")
+
+
+def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery report of a decoded frame stream handed to the log and counter consumers."""
+    paths = _live_log(spark, data_dir)
+    return spark.read.parquet(paths["report"]).select(
+        "batch_id", "consumer", "delivered", "error", "rows")
+
+
+def _aggregate_stream(spark: SparkSession, data_dir: str, width: str, slide: str | None,
+                      by: tuple[str, ...]) -> DataFrame:
+    root = new_run_folder(spark, "traffic-stream")
+    packets = streaming_packets.packet_stream(_frame_stream(spark, data_dir))
+    if by:
+        packets = packets.filter(F.col("src_ip").isNotNull())
+    agg = streaming_packets.traffic_per_window(packets, width, slide, by)
+    out = os.path.join(root, "updates")
+    streaming_packets.start_update_aggregate(agg, out, os.path.join(root, "checkpoint")) \
+        .awaitTermination()
+    return streaming_packets.read_latest(spark, out, ["sensor_id", "window_start", *by])
+
+
+def streaming_traffic_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = _aggregate_stream(spark, data_dir, "1 minute", None, ())
+    return latest.select("sensor_id", "window_start", "packets", "bytes")
+
+
+def streaming_top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = _aggregate_stream(spark, data_dir, "5 minutes", "1 minute", ("src_ip",))
+    return streaming_packets.top_talkers(latest, 10)
+
+
+def streaming_active_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open flows at the end of every minute, from the flows the stream emitted."""
+    job = _run_flow_stream(spark, data_dir)
+    job.flush(spark)
+    flows = job.emitted(spark).drop("packets")
+    with_next = lifecycle.with_next_start(flows)
+    span = flows.groupBy("sensor_id").agg(
+        F.min(F.unix_micros("start_time")).alias("first_us"),
+        F.max(F.unix_micros("end_time")).alias("last_us"))
+    return lifecycle.open_flows_per_minute(with_next, span)
