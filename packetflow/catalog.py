@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetflow.operators import capture_quality, clean, display, enrich, features, lifecycle
-from packetflow.operators import traffic
+from packetflow.operators import detection, traffic
 from packetflow.operators.decode import (
     decode_packets as _decode,
     distinct_packets,
@@ -36,13 +36,17 @@ from packetflow.session import ensure_utc, new_run_folder
 from packetflow.sources import pcap
 from packetflow.streaming import flows as streaming_flows
 from packetflow.streaming import packets as streaming_packets
+from packetflow.streaming import state as streaming_state
 from packetflow.sources.tables import read_frames, read_packet_records, read_table, table_path
 
 # Report parameters: the time at which expiry and evictions are judged, the
-# time given to packets without one, and the size of the bounded flow table.
+# time given to packets without one, the size of the bounded flow table, the
+# end of the detector's training period and the confidence that raises alerts.
 AS_OF = "2026-03-02T03:00:00+00:00"
 DEFAULT_TIME = "2026-03-02T06:00:00+00:00"
 MAX_ACTIVE_FLOWS = 1000
+TRAIN_BEFORE = "2026-03-02T04:00:00+00:00"
+ALERT_CONFIDENCE = 0.6
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,3 +472,69 @@ def streaming_active_flow_counts(spark: SparkSession, data_dir: str) -> DataFram
         F.min(F.unix_micros("start_time")).alias("first_us"),
         F.max(F.unix_micros("end_time")).alias("last_us"))
     return lifecycle.open_flows_per_minute(with_next, span)
+
+
+# Detection
+
+def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = features.flow_features(_packets(spark, data_dir))
+    return enrich.attack_labels(feats, read_table(spark, data_dir, "attack_windows"))
+
+
+def _trained(spark: SparkSession, data_dir: str):
+    predictions, model = detection.attack_classifier(_labelled_features(spark, data_dir),
+                                                     TRAIN_BEFORE)
+    return predictions, model
+
+
+def attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    predictions, _ = _trained(spark, data_dir)
+    return predictions.select(*FLOW_COLUMNS[:7], "label", "predicted_type", "confidence")
+
+
+def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    predictions, model = _trained(spark, data_dir)
+    predictions = predictions.persist()
+    baseline = detection.benign_medians(predictions)
+    return detection.feature_attribution(model, predictions, baseline)
+
+
+def incident_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect incidents and append them to a history table; return the table."""
+    predictions, _ = _trained(spark, data_dir)
+    history = os.path.join(new_run_folder(spark, "incidents"), "history")
+    found = detection.incidents(predictions).persist()
+    detection.append_incidents(spark, found, history)
+    detection.append_incidents(spark, found, history)
+    return spark.read.parquet(history)
+
+
+def live_attack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score flows with the trained detector as the frame stream closes them."""
+    _, model = _trained(spark, data_dir)
+    root = new_run_folder(spark, "alerts")
+    alerts_path = os.path.join(root, "alerts")
+
+    def score(flows: DataFrame, step: int) -> None:
+        feats = detection.with_model_inputs(features.features_of_flows(flows))
+        scored = detection.predict(model, feats)
+        hits = scored.filter((F.col("predicted_type") != "benign")
+                             & (F.col("confidence") >= ALERT_CONFIDENCE))
+        (hits.select(*FLOW_COLUMNS[:9], "packet_count", "byte_count", "predicted_type",
+                     "confidence")
+             .withColumn("step", F.lit(step).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("step").parquet(alerts_path))
+
+    job = streaming_flows.FlowStream(os.path.join(root, "checkpoint"), os.path.join(root, "flows"),
+                                     on_emit={"detector": score})
+    job.start(_frame_stream(spark, data_dir)).awaitTermination()
+    job.flush(spark)
+    if not streaming_state.exists(spark, alerts_path):
+        return spark.createDataFrame([], "sensor_id string, src_ip string, dst_ip string, "
+                                         "src_port int, dst_port int, protocol string, "
+                                         "start_time timestamp, end_time timestamp, "
+                                         "duration double, packet_count bigint, "
+                                         "byte_count bigint, predicted_type string, "
+                                         "confidence double, step bigint")
+    return spark.read.parquet(alerts_path)
