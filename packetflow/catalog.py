@@ -194,6 +194,19 @@ def flow_inout_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.flow_inout_direction(flows, read_table(spark, data_dir, "sensors"))
 
 
+def flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every per-flow feature in one table: the detector's input."""
+    fx = features.flow_features(_packets(spark, data_dir))
+    return fx.select(*FLOW_COUNTER_COLUMNS, *[c for c in detection.FEATURE_COLUMNS
+                                              if c in fx.columns and c not in FLOW_COUNTER_COLUMNS],
+                     "active_periods", "active_time", "idle_periods", "idle_time")
+
+
+def packet_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fields cleaning set to null (or to 'Other') per column of the exports."""
+    return clean.cleaning_report(_records(spark, data_dir), DEFAULT_TIME)
+
+
 def attack_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = _flow_counters(_packets(spark, data_dir))
     labelled = enrich.attack_labels(flows, read_table(spark, data_dir, "attack_windows"))
