@@ -21,15 +21,9 @@ Decode rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packetflow.functions.addresses import (
-    ipv4_from_bytes,
-    ipv6_groups_from_bytes,
-    ipv6_text_from_groups,
-)
-from packetflow.functions.binary import read_u8, read_u16, read_u32
 from packetflow.schemas import PACKET_COLUMNS
 
 MAX_IPV6_EXTENSIONS = 4
@@ -54,194 +48,192 @@ REJECT_IPV4_CUT = "IPv4 header cut short"
 REJECT_IPV6_CUT = "IPv6 header cut short"
 
 
-def tcp_flag_text(flags: Column) -> Column:
-    """Flag letters, lowest bit first; null when no flag is set."""
-    letters = [
-        F.when(flags.bitwiseAND(F.lit(1 << i)) != 0, F.lit(letter))
-        for i, letter in enumerate(TCP_FLAG_LETTERS)
-    ]
-    return F.nullif(F.concat_ws("", *letters), F.lit(""))
+# The decode is written as SQL expression text: the whole chain of stages is
+# sent to the JVM as one statement, parsed and analysed once, instead of being
+# assembled from thousands of separate column-building calls.
 
+def _u(off: str, width: int) -> str:
+    """Unsigned big-endian integer of ``width`` bytes at byte offset ``off``, or null."""
+    return (f"CASE WHEN octet_length(frame) >= ({off}) + {width} THEN "
+            f"CAST(conv(hex(substr(frame, ({off}) + 1, {width})), 16, 10) AS BIGINT) END")
 
-def protocol_label(number: Column) -> Column:
-    """Label for an IP protocol number: TCP, UDP, ICMP (1 and 58) or Other."""
-    return (F.when(number == 6, F.lit("TCP"))
-            .when(number == 17, F.lit("UDP"))
-            .when(number.isin(1, 58), F.lit("ICMP"))
-            .otherwise(F.lit("Other")))
 
+def _in(values) -> str:
+    return ", ".join(str(v) for v in values)
 
-def _stage(df: DataFrame, columns: dict) -> DataFrame:
-    """Add columns that later stages refer to by name.
 
-    Keeping every intermediate value as its own column lets the optimizer
-    evaluate it once instead of copying its expression into each user.
-    """
-    return df.withColumns(columns)
-
-
-def _link_layer(df: DataFrame) -> DataFrame:
-    """Find where the network header starts and which IP version the link says."""
-    fr = F.col("frame")
-    df = _stage(df, {
-        "_len": F.octet_length(fr).cast("long"),
-        "_eth0": read_u16(fr, 12),
-        "_eth1": read_u16(fr, 16),
-        "_eth2": read_u16(fr, 20),
-        "_sll": read_u16(fr, 14),
-        "_fam": read_u32(fr, 0),
-        "_b0": read_u8(fr, 0),
+def tcp_flag_sql(flags: str) -> str:
+    """Flag letters, lowest bit first; null when no flag is set."""
+    parts = [f"CASE WHEN ({flags}) & {1 << i} != 0 THEN '{letter}' END"
+             for i, letter in enumerate(TCP_FLAG_LETTERS)]
+    return f"nullif(concat_ws('', {', '.join(parts)}), '')"
+
+
+def protocol_label_sql(number: str) -> str:
+    """Label for an IP protocol number: TCP, UDP, ICMP (1 and 58) or Other."""
+    return (f"CASE WHEN {number} = 6 THEN 'TCP' WHEN {number} = 17 THEN 'UDP' "
+            f"WHEN {number} IN (1, 58) THEN 'ICMP' ELSE 'Other' END")
+
+
+def _ipv4_text(off: str) -> str:
+    return "concat_ws('.', " + ", ".join(
+        f"CAST({_u(f'{off} + {i}', 1)} AS STRING)" for i in range(4)) + ")"
+
+
+def _ipv6_groups(off: str) -> str:
+    return "array(" + ", ".join(
+        f"lower(conv(hex(substr(frame, {off} + {1 + 2 * i}, 2)), 16, 16))"
+        for i in range(8)) + ")"
+
+
+def _ipv6_text(groups: str) -> str:
+    """RFC 5952 text from an array of eight short lower-case hex groups."""
+    mapped = " AND ".join(f"{groups}[{i}] = '0'" for i in range(5)) + f" AND {groups}[5] = 'ffff'"
+    dotted = ("concat_ws('.', " + ", ".join([
+        f"CAST(shiftright(CAST(conv({groups}[6], 16, 10) AS INT), 8) AS STRING)",
+        f"CAST(CAST(conv({groups}[6], 16, 10) AS INT) & 255 AS STRING)",
+        f"CAST(shiftright(CAST(conv({groups}[7], 16, 10) AS INT), 8) AS STRING)",
+        f"CAST(CAST(conv({groups}[7], 16, 10) AS INT) & 255 AS STRING)"]) + ")")
+    wrapped = f"concat(':', array_join({groups}, ':'), ':')"
+    cases = []
+    for n in range(8, 1, -1):
+        pattern = ":" + "0:" * n
+        pos = f"instr({wrapped}, '{pattern}')"
+        cases.append(f"WHEN {pos} > 0 THEN overlay({wrapped} PLACING '::' FROM {pos} "
+                     f"FOR {len(pattern)})")
+    compressed = f"CASE {' '.join(cases)} ELSE {wrapped} END"
+    trimmed = (f"regexp_replace(regexp_replace({compressed}, '^:(?!:)', ''), "
+               f"'(?<!:):$', '')")
+    return f"CASE WHEN {mapped} THEN concat('::ffff:', {dotted}) ELSE {trimmed} END"
+
+
+def _decode_stages() -> list[dict[str, str]]:
+    """The decode as successive projections: each dict adds (or replaces) columns."""
+    stages: list[dict[str, str]] = []
+    vlan = _in(VLAN_TAG_TYPES)
+    stages.append({
+        "_len": "CAST(octet_length(frame) AS BIGINT)",
+        "_eth0": _u("12", 2), "_eth1": _u("16", 2), "_eth2": _u("20", 2),
+        "_sll": _u("14", 2), "_fam": _u("0", 4), "_b0": _u("0", 1),
     })
-    fam_le = (F.col("_fam").bitwiseAND(F.lit(0xFF)) * 16777216
-              + F.shiftright(F.col("_fam"), 8).bitwiseAND(F.lit(0xFF)) * 65536
-              + F.shiftright(F.col("_fam"), 16).bitwiseAND(F.lit(0xFF)) * 256
-              + F.shiftright(F.col("_fam"), 24))
-    df = _stage(df, {
-        "_vlan1": F.col("_eth0").isin(*VLAN_TAG_TYPES),
-        "_vlan2": F.col("_eth0").isin(*VLAN_TAG_TYPES) & F.col("_eth1").isin(*VLAN_TAG_TYPES),
-        "_fam_le": fam_le,
+    stages.append({
+        "_vlan1": f"_eth0 IN ({vlan})",
+        "_vlan2": f"_eth0 IN ({vlan}) AND _eth1 IN ({vlan})",
+        "_fam_le": ("(_fam & 255) * 16777216 + (shiftright(_fam, 8) & 255) * 65536 "
+                    "+ (shiftright(_fam, 16) & 255) * 256 + shiftright(_fam, 24)"),
     })
 
-    def from_type(t: Column) -> Column:
-        return F.when(t == ETHERTYPE_IPV4, 4).when(t == ETHERTYPE_IPV6, 6).otherwise(0)
-
-    eth_type = (F.when(F.col("_vlan2"), F.col("_eth2")).when(F.col("_vlan1"), F.col("_eth1"))
-                .otherwise(F.col("_eth0")))
-    eth_off = F.when(F.col("_vlan2"), 22).when(F.col("_vlan1"), 18).otherwise(14)
-    fam, fam_le = F.col("_fam"), F.col("_fam_le")
-    loop_version = (F.when((fam == 2) | (fam_le == 2), 4)
-                    .when(fam.isin(*LOOPBACK_IPV6_FAMILIES) | fam_le.isin(*LOOPBACK_IPV6_FAMILIES), 6)
-                    .otherwise(0))
-    lt = F.col("link_type")
-    version_said = (
-        F.when(lt == 1, from_type(eth_type))
-        .when(lt == 113, from_type(F.col("_sll")))
-        .when(lt == 0, loop_version)
-        .when(lt == 101, F.coalesce(F.shiftright(F.col("_b0"), 4), F.lit(0)))
-        .otherwise(0)
-    )
-    net_off = F.when(lt == 1, eth_off).when(lt == 113, 16).when(lt == 0, 4).otherwise(0)
-    df = _stage(df, {"_said": version_said, "_net": net_off})
-    return df.withColumn("_said", F.when(F.col("_said").isin(4, 6), F.col("_said")).otherwise(0))
-
-
-def _network_layer(df: DataFrame) -> DataFrame:
-    fr, net, said, flen = F.col("frame"), F.col("_net"), F.col("_said"), F.col("_len")
-    df = _stage(df, {"_vb": read_u8(fr, net)})
-    nibble = F.shiftright(F.col("_vb"), 4)
+    def from_type(t: str) -> str:
+        return f"CASE WHEN {t} = {ETHERTYPE_IPV4} THEN 4 WHEN {t} = {ETHERTYPE_IPV6} THEN 6 ELSE 0 END"
+
+    eth_type = "CASE WHEN _vlan2 THEN _eth2 WHEN _vlan1 THEN _eth1 ELSE _eth0 END"
+    fam6 = _in(LOOPBACK_IPV6_FAMILIES)
+    stages.append({
+        "_said": (f"CASE WHEN link_type = 1 THEN {from_type(eth_type)} "
+                  f"WHEN link_type = 113 THEN {from_type('_sll')} "
+                  f"WHEN link_type = 0 THEN CASE WHEN _fam = 2 OR _fam_le = 2 THEN 4 "
+                  f"WHEN _fam IN ({fam6}) OR _fam_le IN ({fam6}) THEN 6 ELSE 0 END "
+                  f"WHEN link_type = 101 THEN CASE WHEN shiftright(_b0, 4) IN (4, 6) "
+                  f"THEN shiftright(_b0, 4) ELSE 0 END ELSE 0 END"),
+        "_net": ("CASE WHEN link_type = 1 THEN CASE WHEN _vlan2 THEN 22 WHEN _vlan1 THEN 18 "
+                 "ELSE 14 END WHEN link_type = 113 THEN 16 WHEN link_type = 0 THEN 4 ELSE 0 END"),
+    })
+    stages.append({"_vb": _u("_net", 1)})
     # The link layer says IP; the IP version field must agree, else it is not IP.
-    df = _stage(df, {
-        "_ipv": F.when((said == 4) & (nibble == 4), 4).when((said == 6) & (nibble == 6), 6)
-                 .when((said > 0) & nibble.isNull(), -said).otherwise(0),
+    stages.append({"_ipv": ("CASE WHEN _said = 4 AND shiftright(_vb, 4) = 4 THEN 4 "
+                            "WHEN _said = 6 AND shiftright(_vb, 4) = 6 THEN 6 "
+                            "WHEN _said > 0 AND _vb IS NULL THEN -_said ELSE 0 END")})
+    stages.append({"reject_reason": (
+        f"CASE WHEN frame IS NULL THEN '{REJECT_NULL}' WHEN _len = 0 THEN '{REJECT_EMPTY}' "
+        f"WHEN (_ipv = 4 AND _len < _net + 20) OR _ipv = -4 THEN '{REJECT_IPV4_CUT}' "
+        f"WHEN (_ipv = 6 AND _len < _net + 40) OR _ipv = -6 THEN '{REJECT_IPV6_CUT}' END")})
+    stages.append({"_v": ("CASE WHEN reject_reason IS NULL AND _ipv = 4 THEN 4 "
+                          "WHEN reject_reason IS NULL AND _ipv = 6 THEN 6 ELSE 0 END"),
+                   "_ihl": "(_vb & 15) * 4"})
+    stages.append({
+        "_src4": f"CASE WHEN _v = 4 THEN {_ipv4_text('_net + 12')} END",
+        "_dst4": f"CASE WHEN _v = 4 THEN {_ipv4_text('_net + 16')} END",
+        "_src6": f"CASE WHEN _v = 6 THEN {_ipv6_groups('_net + 8')} END",
+        "_dst6": f"CASE WHEN _v = 6 THEN {_ipv6_groups('_net + 24')} END",
+        "ttl": (f"CAST(CASE WHEN _v = 4 THEN {_u('_net + 8', 1)} "
+                f"WHEN _v = 6 THEN {_u('_net + 7', 1)} END AS INT)"),
+        "_proto": (f"CASE WHEN _v = 4 THEN {_u('_net + 9', 1)} "
+                   f"WHEN _v = 6 THEN {_u('_net + 6', 1)} END"),
+        # Transport offset; null when the IPv4 options are cut short or invalid.
+        "_th": ("CASE WHEN _v = 4 AND _ihl >= 20 AND _net + _ihl <= _len THEN _net + _ihl "
+                "WHEN _v = 6 THEN _net + 40 END"),
+        "_later_frag": f"CASE WHEN _v = 4 THEN ({_u('_net + 6', 2)} & 8191) != 0 ELSE false END",
     })
-    ip_ver = F.col("_ipv")
-    v4_cut = ((ip_ver == 4) & (flen < net + 20)) | (ip_ver == -4)
-    v6_cut = ((ip_ver == 6) & (flen < net + 40)) | (ip_ver == -6)
-    df = _stage(df, {
-        "reject_reason": (F.when(fr.isNull(), F.lit(REJECT_NULL))
-                          .when(flen == 0, F.lit(REJECT_EMPTY))
-                          .when(v4_cut, F.lit(REJECT_IPV4_CUT))
-                          .when(v6_cut, F.lit(REJECT_IPV6_CUT))),
+    stages.append({
+        "src_ip": f"coalesce(_src4, {_ipv6_text('_src6')})",
+        "dst_ip": f"coalesce(_dst4, {_ipv6_text('_dst6')})",
     })
-    ok = F.col("reject_reason").isNull()
-    df = _stage(df, {"_v": F.when(ok & (ip_ver == 4), 4).when(ok & (ip_ver == 6), 6).otherwise(0)})
-    v = F.col("_v")
-    is4, is6 = v == 4, v == 6
-    ihl = F.col("_vb").bitwiseAND(F.lit(15)) * 4
-    frag = read_u16(fr, net + 6)
-    df = _stage(df, {
-        "_src4": F.when(is4, ipv4_from_bytes(fr, net + 12)),
-        "_dst4": F.when(is4, ipv4_from_bytes(fr, net + 16)),
-        "_src6": F.when(is6, ipv6_groups_from_bytes(fr, net + 8)),
-        "_dst6": F.when(is6, ipv6_groups_from_bytes(fr, net + 24)),
-        "ttl": F.when(is4, read_u8(fr, net + 8)).when(is6, read_u8(fr, net + 7)).cast("int"),
-        "_proto": F.when(is4, read_u8(fr, net + 9)).when(is6, read_u8(fr, net + 6)),
-        # Transport offset; null when the IPv4 options are cut short or invalid.
-        "_th": F.when(is4 & (ihl >= 20) & (net + ihl <= flen), net + ihl)
-                .when(is6, net + 40),
-        "_later_frag": F.when(is4, frag.bitwiseAND(F.lit(0x1FFF)) != 0).otherwise(F.lit(False)),
+    generic = _in(_IPV6_GENERIC_EXTENSIONS)
+    for _ in range(MAX_IPV6_EXTENSIONS):
+        stages.append({"_kind": (f"CASE WHEN _v != 6 THEN 0 WHEN _proto IN ({generic}) THEN 1 "
+                                 f"WHEN _proto = {_IPV6_AUTH} THEN 2 "
+                                 f"WHEN _proto = {_IPV6_FRAGMENT} THEN 3 ELSE 0 END")})
+        stages.append({"_eb1": f"CASE WHEN _kind > 0 THEN {_u('_th + 1', 1)} END"})
+        stages.append({"_elen": ("CASE WHEN _kind = 1 THEN (_eb1 + 1) * 8 "
+                                 "WHEN _kind = 2 THEN (_eb1 + 2) * 4 WHEN _kind = 3 THEN 8 END")})
+        stages.append({"_step": "_kind > 0 AND coalesce(_th + _elen <= _len, false)"})
+        stages.append({
+            "_proto": f"CASE WHEN _step THEN {_u('_th', 1)} ELSE _proto END",
+            "_th": ("CASE WHEN _step THEN _th + _elen WHEN _kind > 0 THEN CAST(NULL AS BIGINT) "
+                    "ELSE _th END"),
+            "_later_frag": ("_later_frag OR coalesce(_step AND _kind = 3 "
+                            f"AND shiftright({_u('_th + 2', 2)}, 3) != 0, false)"),
+        })
+    stages.append({
+        "_tcp": "coalesce(NOT _later_frag AND _proto = 6 AND _th + 20 <= _len, false)",
+        "_udp": "coalesce(NOT _later_frag AND _proto = 17 AND _th + 8 <= _len, false)",
     })
-    return _stage(df, {
-        "src_ip": F.coalesce(F.col("_src4"), ipv6_text_from_groups(F.col("_src6"))),
-        "dst_ip": F.coalesce(F.col("_dst4"), ipv6_text_from_groups(F.col("_dst6"))),
+    stages.append({"_flags": f"CASE WHEN _tcp THEN {_u('_th + 13', 1)} END"})
+    stages.append({
+        "protocol": f"CASE WHEN _v > 0 THEN {protocol_label_sql('_proto')} ELSE 'Other' END",
+        "src_port": f"CAST(CASE WHEN _tcp OR _udp THEN {_u('_th', 2)} END AS INT)",
+        "dst_port": f"CAST(CASE WHEN _tcp OR _udp THEN {_u('_th + 2', 2)} END AS INT)",
+        "tcp_flags": f"CASE WHEN _tcp THEN {tcp_flag_sql('_flags')} END",
+        "tcp_window": f"CAST(CASE WHEN _tcp THEN {_u('_th + 14', 2)} END AS INT)",
+        "length": "_len",
     })
+    return stages
 
 
-def _ipv6_extensions(df: DataFrame) -> DataFrame:
-    """Walk IPv6 extension headers to the transport protocol number."""
-    fr, flen = F.col("frame"), F.col("_len")
-    for _ in range(MAX_IPV6_EXTENSIONS):
-        nh, off = F.col("_proto"), F.col("_th")
-        df = _stage(df, {
-            "_kind": F.when(F.col("_v") != 6, F.lit(0))
-                      .when(nh.isin(*_IPV6_GENERIC_EXTENSIONS), F.lit(1))
-                      .when(nh == _IPV6_AUTH, F.lit(2))
-                      .when(nh == _IPV6_FRAGMENT, F.lit(3))
-                      .otherwise(F.lit(0)),
-            "_eb1": read_u8(fr, off + 1),
-        })
-        kind = F.col("_kind")
-        df = _stage(df, {
-            "_elen": (F.when(kind == 1, (F.col("_eb1") + 1) * 8)
-                      .when(kind == 2, (F.col("_eb1") + 2) * 4)
-                      .when(kind == 3, F.lit(8))),
-        })
-        df = _stage(df, {"_step": (kind > 0) & F.coalesce(off + F.col("_elen") <= flen, F.lit(False))})
-        step = F.col("_step")
-        frag_off = F.shiftright(read_u16(fr, off + 2), 3)
-        df = _stage(df, {
-            "_proto": F.when(step, read_u8(fr, off)).otherwise(nh),
-            "_th": F.when(step, off + F.col("_elen"))
-                    .when(kind > 0, F.lit(None).cast("long"))
-                    .otherwise(off),
-            "_later_frag": F.col("_later_frag")
-                           | F.coalesce(step & (kind == 3) & (frag_off != 0), F.lit(False)),
-        })
-    return df
+def _decode_statement() -> str:
+    """One SQL statement: nested projections, one per stage, over the frames parameter.
 
+    Each intermediate value is its own column, so the optimizer evaluates it
+    once instead of copying its expression into every user; all stages still
+    fuse into one generated-code stage.
+    """
+    names = ["sensor_id", "seq", "timestamp", "link_type", "frame"]
+    query = "SELECT sensor_id, seq, timestamp, link_type, frame FROM {frames}"
+    for i, stage in enumerate(_decode_stages(), start=1):
+        kept = [n for n in names if n not in stage]
+        cols = kept + [f"{expr} AS {name}" for name, expr in stage.items()]
+        query = f"SELECT {', '.join(cols)} FROM ({query}) s{i}"
+        names = kept + list(stage)
+    # Predicate pushdown never crosses a projection that holds a nondeterministic
+    # expression, so reject_reason is routed through one (a partition id is never
+    # negative, so the value is unchanged). A filter on a decoded column pushed
+    # below these projections would otherwise carry a copy of the whole decode.
+    out = list(PACKET_COLUMNS) + [
+        "CASE WHEN spark_partition_id() < 0 THEN '' ELSE reject_reason END AS reject_reason"]
+    return f"SELECT {', '.join(out)} FROM ({query}) decoded"
 
-def _transport_layer(df: DataFrame) -> DataFrame:
-    fr, flen, th, proto = F.col("frame"), F.col("_len"), F.col("_th"), F.col("_proto")
-    first = ~F.col("_later_frag")
-    df = _stage(df, {
-        "_tcp": F.coalesce(first & (proto == 6) & (th + 20 <= flen), F.lit(False)),
-        "_udp": F.coalesce(first & (proto == 17) & (th + 8 <= flen), F.lit(False)),
-    })
-    tcp = F.col("_tcp")
-    ports = tcp | F.col("_udp")
-    return _stage(df, {
-        "protocol": F.when(F.col("_v") > 0, protocol_label(proto)).otherwise(F.lit("Other")),
-        "src_port": F.when(ports, read_u16(fr, th)).cast("int"),
-        "dst_port": F.when(ports, read_u16(fr, th + 2)).cast("int"),
-        "tcp_flags": F.when(tcp, tcp_flag_text(read_u8(fr, th + 13))),
-        "tcp_window": F.when(tcp, read_u16(fr, th + 14)).cast("int"),
-        "length": F.col("_len"),
-    })
+
+_DECODE_SQL = _decode_statement()
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
-    """All frames with their decoded columns and a ``reject_reason`` (null when kept)."""
-    df = frames.select("sensor_id", "seq", "timestamp", "link_type", "frame")
-    df = _link_layer(df)
-    df = _network_layer(df)
-    df = _ipv6_extensions(df)
-    df = _transport_layer(df)
-    return _pushdown_barrier(df.select(*PACKET_COLUMNS, "reject_reason"))
-
-
-def _pushdown_barrier(df: DataFrame) -> DataFrame:
-    """Stop later filters from being pushed into the decode projections.
-
-    A filter on a decoded column pushed below these projections would carry a
-    copy of the whole decode expression for every reference, which bloats
-    planning and generated code. Predicate pushdown never crosses a
-    projection that holds a nondeterministic expression, so ``reject_reason``
-    is routed through one (the partition id is never negative, so the value
-    is unchanged). Filters on the raw frame columns should be applied to the
-    frames before decoding.
+    """All frames with their decoded columns and a ``reject_reason`` (null when kept).
+
+    Filters on the raw frame columns (time, sensor) should be applied to the
+    frames before decoding so that they reach the scan.
     """
-    guarded = F.when(F.spark_partition_id() < 0, F.lit("")).otherwise(F.col("reject_reason"))
-    return df.withColumn("reject_reason", guarded)
+    return frames.sparkSession.sql(_DECODE_SQL, frames=frames.select(
+        "sensor_id", "seq", "timestamp", "link_type", "frame"))
 
 
 def decode_packets(frames: DataFrame) -> DataFrame:

@@ -117,12 +117,22 @@ def _prepared(packets: DataFrame) -> DataFrame:
     })
 
 
+def keyed_packets(packets: DataFrame) -> DataFrame:
+    """Eligible packets with key columns, hash-partitioned by the flow key.
+
+    Every later step of a flow job (the key window, both flow branches, the
+    per-sensor last packet time) derives from this one exchange, so Spark
+    shuffles the packets once and reuses that shuffle for each branch.
+    """
+    return _prepared(packets).repartition(*KEY_COLUMNS)
+
+
 def _key_window() -> Window:
     return Window.partitionBy(*KEY_COLUMNS).orderBy("ts_us", "seq")
 
 
 def sessionize(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVITY_TIMEOUT,
-               drop_repeats: bool = True) -> DataFrame:
+               drop_repeats: bool = True, keyed: DataFrame | None = None) -> DataFrame:
     """Eligible keyed packets with ``session_start`` (epoch microseconds).
 
     A gap of at least the timeout, exactly equal included, starts a session.
@@ -132,7 +142,7 @@ def sessionize(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVIT
     """
     idle_us = FlowSettings(inactivity_timeout=inactivity_timeout).idle_us
     w = _key_window()
-    df = _prepared(packets)
+    df = keyed if keyed is not None else keyed_packets(packets)
     if drop_repeats:
         prev_seq = F.lag("seq").over(w)
         df = df.withColumn("_prev_seq", prev_seq).filter(
@@ -217,17 +227,29 @@ def _tail_walker(max_us: int, group_columns: list[str]):
     return walk
 
 
+# Columns every flow branch carries; both branches must carry the same set so
+# that Spark sees identical inputs below the key exchange and shuffles once.
+_BASE_COLUMNS = KEY_COLUMNS + ["seq", "ts_us", "swapped", "bytes"]
+_WINDOW_COLUMNS = ["_prev_ts", "_next_ts", "session_start"]
+
+
 def assign_flows(packets: DataFrame, settings: FlowSettings | None = None,
-                 drop_repeats: bool = True) -> tuple[DataFrame, DataFrame]:
+                 drop_repeats: bool = True, keyed: DataFrame | None = None,
+                 carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Per-packet flow membership, as two branches that share no flow.
 
     Returns (head, tail): head rows belong to the first flow of their idle
     session, tail rows to later flows of long sessions. Both carry the key
-    columns, ``flow_start`` (epoch microseconds), ``first_swapped`` (the
-    direction of the flow's first packet), ``_flow_first`` and ``_prev_ts``.
+    columns, seq, ts_us, swapped, bytes, ``flow_start`` (epoch microseconds),
+    ``first_swapped`` (the direction of the flow's first packet),
+    ``_flow_first``, ``_prev_ts`` and ``_next_ts``, plus the packet columns in
+    ``carry`` (all packet columns when None). The aggregation over the
+    branches should use every base column, which the flow aggregates do.
     """
+    carry = list(PACKET_COLUMNS if carry is None else carry)
+    keep = list(dict.fromkeys(_BASE_COLUMNS + carry + _WINDOW_COLUMNS))
     settings = settings or FlowSettings()
-    sess = sessionize(packets, settings.inactivity_timeout, drop_repeats)
+    sess = sessionize(packets, settings.inactivity_timeout, drop_repeats, keyed)
     in_head = F.col("ts_us") - F.col("session_start") < F.lit(settings.max_us)
     head = sess.filter(in_head).withColumns({
         "flow_start": F.col("session_start"),
@@ -235,9 +257,10 @@ def assign_flows(packets: DataFrame, settings: FlowSettings | None = None,
         "_flow_first": F.col("_boundary"),
     })
     group_cols = KEY_COLUMNS + ["session_start"]
-    tail_in = sess.filter(~in_head).drop("_boundary", "_session_swapped")
-    tail_sorted = tail_in.repartition(*KEY_COLUMNS).sortWithinPartitions(
-        *group_cols, "ts_us", "seq")
+    tail_in = sess.filter(~in_head).select(*keep)
+    # Rows stay in the key partitioning of the shared exchange; a session never
+    # spans two partitions, so sorting within partitions is enough.
+    tail_sorted = tail_in.sortWithinPartitions(*group_cols, "ts_us", "seq")
     out_schema = T.StructType(
         tail_sorted.schema.fields + [
             T.StructField("flow_start", T.LongType()),
@@ -246,14 +269,14 @@ def assign_flows(packets: DataFrame, settings: FlowSettings | None = None,
         ]
     )
     tail = tail_sorted.mapInPandas(_tail_walker(settings.max_us, group_cols), out_schema)
-    cols = [c for c in head.columns if c not in ("_boundary", "_session_swapped")]
+    cols = keep + ["flow_start", "first_swapped", "_flow_first"]
     return head.select(*cols), tail.select(*cols)
 
 
 def assigned_packets(packets: DataFrame, settings: FlowSettings | None = None,
                      drop_repeats: bool = True) -> DataFrame:
     """Every eligible packet with its flow's key, ``flow_start`` and ``is_forward``."""
-    head, tail = assign_flows(packets, settings, drop_repeats)
+    head, tail = assign_flows(packets, settings, drop_repeats, carry=[])
     both = head.unionByName(tail)
     return both.withColumn("is_forward", F.col("swapped") == F.col("first_swapped"))
 
@@ -299,17 +322,24 @@ def aggregate_flows(branch: DataFrame, aggs: list[Column]) -> DataFrame:
 
 
 def _flows_raw(packets: DataFrame, settings: FlowSettings, keep_packets: bool,
-               drop_repeats: bool) -> DataFrame:
-    head, tail = assign_flows(packets, settings, drop_repeats)
+               drop_repeats: bool) -> tuple[DataFrame, DataFrame]:
+    """(flows before finishing, each sensor's last eligible packet time)."""
+    carry = PACKET_COLUMNS if keep_packets else []
+    head, tail = assign_flows(packets, settings, drop_repeats, carry=carry)
     aggs = _counter_aggs(keep_packets)
-    return aggregate_flows(head, aggs).unionByName(aggregate_flows(tail, aggs))
+    raw = aggregate_flows(head, aggs).unionByName(aggregate_flows(tail, aggs))
+    # The sensor's last eligible packet time: a map-side partial maximum over the
+    # packets, so only one row per sensor and task reaches the exchange.
+    last_seen = _prepared(packets).groupBy("sensor_id").agg(
+        F.max("ts_us").alias("_sensor_last"))
+    return raw, last_seen
 
 
 def _finish(raw: DataFrame, settings: FlowSettings, keep_packets: bool,
-            with_reason: bool, extra: tuple[str, ...] = ()) -> DataFrame:
+            with_reason: bool, extra: tuple[str, ...] = (),
+            last_seen: DataFrame | None = None) -> DataFrame:
     df = raw
     if with_reason:
-        last_seen = raw.groupBy("sensor_id").agg(F.max("end_us").alias("_sensor_last"))
         df = df.join(last_seen, "sensor_id", "left")
         idle = F.lit(settings.idle_us)
         df = df.withColumn(
@@ -352,8 +382,8 @@ def build_flows(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVI
     Non-positive settings raise ``ValueError`` before any plan is built.
     """
     settings = FlowSettings(inactivity_timeout, max_duration)
-    raw = _flows_raw(packets, settings, keep_packets, drop_repeats)
-    return _finish(raw, settings, keep_packets, with_reason=True)
+    raw, last_seen = _flows_raw(packets, settings, keep_packets, drop_repeats)
+    return _finish(raw, settings, keep_packets, with_reason=True, last_seen=last_seen)
 
 
 def flow_table(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVITY_TIMEOUT,
@@ -366,8 +396,9 @@ def flow_table(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVIT
     flow) and ``first_seq`` the seq of the flow's first packet.
     """
     settings = FlowSettings(inactivity_timeout, max_duration)
-    raw = _flows_raw(packets, settings, keep_packets, drop_repeats)
-    return _finish(raw, settings, keep_packets, with_reason=True, extra=extra)
+    raw, last_seen = _flows_raw(packets, settings, keep_packets, drop_repeats)
+    return _finish(raw, settings, keep_packets, with_reason=True, extra=extra,
+                   last_seen=last_seen)
 
 
 def flow_counters(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVITY_TIMEOUT,
@@ -375,7 +406,7 @@ def flow_counters(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTI
                   drop_repeats: bool = True) -> DataFrame:
     """Flow totals without the packet lists and close reason."""
     settings = FlowSettings(inactivity_timeout, max_duration)
-    raw = _flows_raw(packets, settings, keep_packets=False, drop_repeats=drop_repeats)
+    raw, _ = _flows_raw(packets, settings, keep_packets=False, drop_repeats=drop_repeats)
     return _finish(raw, settings, keep_packets=False, with_reason=False)
 
 
