@@ -235,7 +235,8 @@ _WINDOW_COLUMNS = ["_prev_ts", "_next_ts", "session_start"]
 
 def assign_flows(packets: DataFrame, settings: FlowSettings | None = None,
                  drop_repeats: bool = True, keyed: DataFrame | None = None,
-                 carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                 carry: list[str] | None = None, strategy: str = "auto"
+                 ) -> tuple[DataFrame, DataFrame]:
     """Per-packet flow membership, as two branches that share no flow.
 
     Returns (head, tail): head rows belong to the first flow of their idle
@@ -248,6 +249,8 @@ def assign_flows(packets: DataFrame, settings: FlowSettings | None = None,
     """
     carry = list(PACKET_COLUMNS if carry is None else carry)
     keep = list(dict.fromkeys(_BASE_COLUMNS + carry + _WINDOW_COLUMNS))
+    if choose_strategy(packets, strategy) == "split":
+        return _split_assign(packets, settings, drop_repeats, keep)
     settings = settings or FlowSettings()
     sess = sessionize(packets, settings.inactivity_timeout, drop_repeats, keyed)
     in_head = F.col("ts_us") - F.col("session_start") < F.lit(settings.max_us)
@@ -273,6 +276,49 @@ def assign_flows(packets: DataFrame, settings: FlowSettings | None = None,
     return head.select(*cols), tail.select(*cols)
 
 
+# Inputs larger than this (planner estimate, bytes) use the plan that splits
+# hot keys over tasks; smaller ones use the single-exchange plan.
+SPLIT_THRESHOLD_CONF = "spark.packetflow.flows.splitHotKeysAboveBytes"
+DEFAULT_SPLIT_THRESHOLD = 64 * 1024 ** 3
+
+
+def choose_strategy(packets: DataFrame, strategy: str = "auto") -> str:
+    """'walk' (one exchange; each key in one task) or 'split' (hot keys spread).
+
+    ``auto`` picks by the planner's size estimate of the packets, which needs
+    no job; the threshold is read from the session setting
+    ``spark.packetflow.flows.splitHotKeysAboveBytes``.
+    """
+    if strategy in ("walk", "split"):
+        return strategy
+    if strategy != "auto":
+        raise ValueError(f"unknown flow strategy {strategy!r}")
+    spark = packets.sparkSession
+    if packets.isStreaming:
+        return "walk"
+    limit = int(spark.conf.get(SPLIT_THRESHOLD_CONF, str(DEFAULT_SPLIT_THRESHOLD)))
+    # A Scala BigInt, which py4j hands over either as a proxy or as an int.
+    size = packets._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    estimate = int(str(size))
+    return "split" if estimate > limit else "walk"
+
+
+def _split_assign(packets: DataFrame, settings: FlowSettings, drop_repeats: bool,
+                  keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    from packetflow.operators.long_sessions import bucketed_sessions, chain_flow_starts
+
+    sess = bucketed_sessions(_prepared(packets), settings.idle_us, drop_repeats)
+    in_head = F.col("ts_us") - F.col("session_start") < F.lit(settings.max_us)
+    head = sess.filter(in_head).withColumns({
+        "flow_start": F.col("session_start"),
+        "first_swapped": F.col("_session_swapped"),
+        "_flow_first": F.col("_boundary"),
+    })
+    tail = chain_flow_starts(sess.filter(~in_head).select(*keep), settings.max_us)
+    cols = keep + ["flow_start", "first_swapped", "_flow_first"]
+    return head.select(*cols), tail.select(*cols)
+
+
 def assigned_packets(packets: DataFrame, settings: FlowSettings | None = None,
                      drop_repeats: bool = True) -> DataFrame:
     """Every eligible packet with its flow's key, ``flow_start`` and ``is_forward``."""

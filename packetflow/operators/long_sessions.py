@@ -1,0 +1,192 @@
+"""Flow assignment that splits hot keys across tasks.
+
+The default flow plan sorts each key in one task and walks long sessions
+sequentially. That is cheap for ordinary traffic, but a connection that never
+idles puts all of its packets in one task. This module computes the same
+assignment with every step partitioned by (key, time bucket) or
+(session, time), so a hot key spreads over the cluster:
+
+1. Idle sessions: a window per (key, hour bucket) finds local gaps; the last
+   time of the previous non-empty bucket and the first time of the next one
+   come from a small per-bucket table, and so does the session start carried
+   in from earlier buckets.
+2. Duration rule for long sessions: cut each session into buckets of width
+   ``max_duration`` measured from its start; each bucket holds at most one
+   flow start. For every distinct packet time ``t``, ``next(t)`` is the first
+   time at or after ``t + max_duration``. The flow starts are the chain
+   ``s1, next(s1), next(next(s1)), ...`` from the first packet past
+   ``max_duration``. Jump tables ``next^(2^k)`` are built by repeated
+   self-joins and the chain is expanded from ``s1`` in the same number of
+   rounds (pointer jumping), each round a distributed join. Every packet then
+   takes the start in its own bucket (if not later than itself) or else the
+   one in the bucket before.
+
+The rounds depend on the data (their number is the log of the longest
+chain), so intermediate tables are checkpointed to the session's checkpoint
+folder between rounds.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from packetflow.session import checkpoint_root
+
+HOUR_US = 3_600_000_000
+
+# Key columns with missing ports replaced by -1, so that they can serve as
+# plain (not null-safe) join and partition keys.
+GROUP = ["sensor_id", "key_src_ip", "key_dst_ip", "_ksp", "_kdp", "key_protocol"]
+
+
+def _with_group(df: DataFrame) -> DataFrame:
+    return df.withColumns({"_ksp": F.coalesce(F.col("key_src_port"), F.lit(-1)),
+                           "_kdp": F.coalesce(F.col("key_dst_port"), F.lit(-1))})
+
+
+def bucketed_sessions(keyed: DataFrame, idle_us: int, drop_repeats: bool = True,
+                      bucket_us: int = HOUR_US) -> DataFrame:
+    """The columns of ``flows.sessionize`` computed per (key, time bucket)."""
+    b = _with_group(keyed).withColumn("_b", F.floor(F.col("ts_us") / F.lit(bucket_us)))
+    # Materialised after the exchange: the windows and joins below read it
+    # several times, and the checkpoint keeps its partitioning, so the
+    # per-bucket windows need no second shuffle. It also keeps the decode
+    # plan out of every self-join below.
+    b = _checkpointed(b.repartition(*GROUP, "_b"))
+    w = Window.partitionBy(*GROUP, "_b").orderBy("ts_us", "seq")
+    if drop_repeats:
+        # Repeats share their time, so they meet in the same bucket.
+        b = b.withColumn("_prev_seq", F.lag("seq").over(w)).filter(
+            F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))).drop("_prev_seq")
+    b = b.withColumns({"_lprev": F.lag("ts_us").over(w), "_lnext": F.lead("ts_us").over(w)})
+    per_bucket = b.groupBy(*GROUP, "_b").agg(F.min("ts_us").alias("_bmin"),
+                                             F.max("ts_us").alias("_bmax"))
+    wb = Window.partitionBy(*GROUP).orderBy("_b")
+    edges = per_bucket.select(*GROUP, "_b", F.lag("_bmax").over(wb).alias("_pmax"),
+                              F.lead("_bmin").over(wb).alias("_nmin"))
+    b = b.join(edges, GROUP + ["_b"], "left").withColumns({
+        "_prev_ts": F.coalesce(F.col("_lprev"), F.col("_pmax")),
+        "_next_ts": F.coalesce(F.col("_lnext"), F.col("_nmin")),
+    })
+    b = b.withColumn("_boundary", F.col("_prev_ts").isNull()
+                     | (F.col("ts_us") - F.col("_prev_ts") >= F.lit(idle_us)))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumns({
+        "_lstart": F.max(F.when(F.col("_boundary"), F.col("ts_us"))).over(running),
+        "_lsw": F.last(F.when(F.col("_boundary"), F.col("swapped")), ignorenulls=True).over(running),
+    })
+    last_start = b.filter("_boundary").groupBy(*GROUP, "_b").agg(
+        F.max_by(F.struct("ts_us", "swapped"), F.struct("ts_us", "seq")).alias("_last"))
+    # The session start carried into each bucket: the latest boundary of any
+    # earlier bucket, read over the small table with one row per bucket.
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    all_buckets = per_bucket.select(*GROUP, "_b").join(last_start, GROUP + ["_b"], "left")
+    carried = all_buckets.select(
+        *GROUP, "_b", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    b = b.join(carried, GROUP + ["_b"], "left").withColumns({
+        "session_start": F.coalesce(F.col("_lstart"), F.col("_carry.ts_us")),
+        "_session_swapped": F.when(F.col("_lstart").isNotNull(), F.col("_lsw"))
+                             .otherwise(F.col("_carry.swapped")),
+    })
+    out = b.drop("_b", "_lprev", "_lnext", "_pmax", "_nmin", "_lstart", "_lsw", "_carry",
+                 "_ksp", "_kdp")
+    # Materialised once: both flow branches and the chain rounds read it.
+    return _checkpointed(out)
+
+
+_PRUNING_CONF = "spark.sql.optimizer.dynamicPartitionPruning.enabled"
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    Dynamic partition pruning is switched off while this plan is optimised:
+    the key columns derive from the frame decode, and tracing join keys back
+    through every decode projection only costs planning time here (frames are
+    not a partitioned table).
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(_PRUNING_CONF, "true")
+    spark.conf.set(_PRUNING_CONF, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(_PRUNING_CONF, before)
+
+
+def chain_flow_starts(tail: DataFrame, max_us: int) -> DataFrame:
+    """Flow start, first-packet direction and first-row flag for tail rows.
+
+    ``tail`` holds the rows of long sessions at least ``max_us`` after their
+    session start, with the key columns, ``session_start``, ``ts_us``, ``seq``
+    and ``swapped``.
+    """
+    t = _with_group(tail)
+    sess = GROUP + ["session_start"]
+    bucket = F.floor((F.col("ts_us") - F.col("session_start")) / F.lit(max_us)).cast("long")
+    times = t.groupBy(*sess, "ts_us").agg(
+        F.min_by("swapped", "seq").alias("_sw0"), F.min("seq").alias("_seq0")
+    ).withColumn("_j", bucket)
+    times = _checkpointed(times)
+
+    # next(t): first time at or after t + max_us. The probe of a time in bucket
+    # j falls in bucket j + 1; search that bucket, else the next non-empty one.
+    data = times.select(*sess, "_j", F.col("ts_us").alias("_at"), F.lit(1).alias("_kind"),
+                        F.lit(None).cast("long").alias("_from"))
+    probes = times.select(*sess, (F.col("_j") + 1).alias("_j"),
+                          (F.col("ts_us") + F.lit(max_us)).alias("_at"), F.lit(0).alias("_kind"),
+                          F.col("ts_us").alias("_from"))
+    wd = Window.partitionBy(*sess, "_j").orderBy(F.desc("_at"), F.desc("_kind")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = data.unionByName(probes).withColumn(
+        "_hit", F.last(F.when(F.col("_kind") == 1, F.col("_at")), ignorenulls=True).over(wd)
+    ).filter(F.col("_kind") == 0)
+    firsts = times.groupBy(*sess, "_j").agg(F.min("ts_us").alias("_first"))
+    buckets = firsts.select(*sess, "_j", "_first").unionByName(
+        probes.select(*sess, "_j", F.lit(None).cast("long").alias("_first")))
+    later = Window.partitionBy(*sess).orderBy(F.desc("_j")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    after = buckets.groupBy(*sess, "_j").agg(F.min("_first").alias("_first")).withColumn(
+        "_after", F.last("_first", ignorenulls=True).over(later)).select(*sess, "_j", "_after")
+    jump = found.join(after, sess + ["_j"], "left").select(
+        *sess, F.col("_from").alias("ts_us"),
+        F.coalesce(F.col("_hit"), F.col("_after")).alias("_to"))
+    jump = _checkpointed(jump)
+
+    longest = times.agg(F.max("_j")).first()[0] or 0
+    rounds = max(1, int(longest).bit_length())
+    tables = [jump]
+    for _ in range(1, rounds):
+        prev = tables[-1]
+        step = prev.alias("a").join(
+            prev.alias("b"),
+            [F.col(f"a.{c}") == F.col(f"b.{c}") for c in sess]
+            + [F.col("a._to") == F.col("b.ts_us")], "left",
+        ).select(*[F.col(f"a.{c}") for c in sess], F.col("a.ts_us"), F.col("b._to").alias("_to"))
+        tables.append(_checkpointed(step))
+
+    # Expand the chain from the first time past max_duration of each session.
+    chain = times.groupBy(*sess).agg(F.min("ts_us").alias("ts_us"))
+    for table in reversed(tables):
+        hop = chain.join(table, sess + ["ts_us"], "inner").filter(F.col("_to").isNotNull()) \
+            .select(*sess, F.col("_to").alias("ts_us"))
+        chain = _checkpointed(chain.unionByName(hop).distinct())
+    starts = chain.join(times, sess + ["ts_us"], "inner").select(
+        *sess, "_j", F.col("ts_us").alias("_start"), "_sw0", "_seq0")
+
+    rows = t.withColumn("_j", bucket)
+    same = starts.select(*sess, "_j", F.col("_start").alias("_s1"), F.col("_sw0").alias("_w1"),
+                         F.col("_seq0").alias("_q1"))
+    prior = starts.select(*sess, (F.col("_j") + 1).alias("_j"), F.col("_start").alias("_s2"),
+                          F.col("_sw0").alias("_w2"), F.col("_seq0").alias("_q2"))
+    joined = rows.join(same, sess + ["_j"], "left").join(prior, sess + ["_j"], "left")
+    own = F.col("_s1").isNotNull() & (F.col("_s1") <= F.col("ts_us"))
+    flow_start = F.when(own, F.col("_s1")).otherwise(F.col("_s2"))
+    first_seq = F.when(own, F.col("_q1")).otherwise(F.col("_q2"))
+    return joined.withColumns({
+        "flow_start": flow_start,
+        "first_swapped": F.when(own, F.col("_w1")).otherwise(F.col("_w2")),
+        "_flow_first": (F.col("ts_us") == flow_start) & (F.col("seq") == first_seq),
+    }).drop("_j", "_s1", "_w1", "_q1", "_s2", "_w2", "_q2", "_ksp", "_kdp")
