@@ -277,9 +277,11 @@ def assign_flows(packets: DataFrame, settings: FlowSettings | None = None,
 
 
 # Inputs larger than this (planner estimate, bytes) use the plan that splits
-# hot keys over tasks; smaller ones use the single-exchange plan.
+# hot keys over tasks; smaller ones use the single-exchange plan. At 8 GiB a
+# key holding a third of the packets is under 3 GiB, which one task still
+# sorts and walks in about the time of the split plan's extra rounds.
 SPLIT_THRESHOLD_CONF = "spark.packetflow.flows.splitHotKeysAboveBytes"
-DEFAULT_SPLIT_THRESHOLD = 64 * 1024 ** 3
+DEFAULT_SPLIT_THRESHOLD = 8 * 1024 ** 3
 
 
 def choose_strategy(packets: DataFrame, strategy: str = "auto") -> str:
@@ -297,8 +299,10 @@ def choose_strategy(packets: DataFrame, strategy: str = "auto") -> str:
     if packets.isStreaming:
         return "walk"
     limit = int(spark.conf.get(SPLIT_THRESHOLD_CONF, str(DEFAULT_SPLIT_THRESHOLD)))
-    # A Scala BigInt, which py4j hands over either as a proxy or as an int.
-    size = packets._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    # Read from the analysed plan, which already exists: optimising the decode
+    # plan only for this estimate would cost most of a second per query. The
+    # value is a Scala BigInt, which py4j hands over as a proxy or as an int.
+    size = packets._jdf.queryExecution().analyzed().stats().sizeInBytes()
     estimate = int(str(size))
     return "split" if estimate > limit else "walk"
 
