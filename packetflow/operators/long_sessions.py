@@ -48,12 +48,13 @@ def _with_group(df: DataFrame) -> DataFrame:
 def bucketed_sessions(keyed: DataFrame, idle_us: int, drop_repeats: bool = True,
                       bucket_us: int = HOUR_US) -> DataFrame:
     """The columns of ``flows.sessionize`` computed per (key, time bucket)."""
-    b = _with_group(keyed).withColumn("_b", F.floor(F.col("ts_us") / F.lit(bucket_us)))
-    # Materialised after the exchange: the windows and joins below read it
-    # several times, and the checkpoint keeps its partitioning, so the
-    # per-bucket windows need no second shuffle. It also keeps the decode
-    # plan out of every self-join below.
-    b = _checkpointed(b.repartition(*GROUP, "_b"))
+    # Materialised before the exchange: the windows and joins below read it in
+    # several branches, and without the cut each branch carries the whole
+    # decode plan (planning then costs more memory than the data). A checkpoint
+    # keeps no partitioning, so the one hash exchange on (key, bucket) comes
+    # after it; the branches share that exchange.
+    b = _checkpointed(_with_group(keyed).withColumn(
+        "_b", F.floor(F.col("ts_us") / F.lit(bucket_us))))
     w = Window.partitionBy(*GROUP, "_b").orderBy("ts_us", "seq")
     if drop_repeats:
         # Repeats share their time, so they meet in the same bucket.
