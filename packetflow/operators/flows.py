@@ -132,15 +132,21 @@ def _key_window() -> Window:
 
 
 def sessionize(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVITY_TIMEOUT,
-               drop_repeats: bool = True, keyed: DataFrame | None = None) -> DataFrame:
+               drop_repeats: bool = True, keyed: DataFrame | None = None,
+               strategy: str = "auto") -> DataFrame:
     """Eligible keyed packets with ``session_start`` (epoch microseconds).
 
     A gap of at least the timeout, exactly equal included, starts a session.
     With ``drop_repeats`` repeated deliveries of one (sensor_id, seq) count once;
     they sort next to each other inside the key window, so this costs no
-    extra shuffle.
+    extra shuffle. ``strategy`` is as for ``assign_flows``: large inputs are
+    windowed per (key, hour) instead of per key (see ``choose_strategy``).
     """
     idle_us = FlowSettings(inactivity_timeout=inactivity_timeout).idle_us
+    if keyed is None and choose_strategy(packets, strategy) == "split":
+        from packetflow.operators.long_sessions import bucketed_sessions
+
+        return bucketed_sessions(_prepared(packets), idle_us, drop_repeats)
     w = _key_window()
     df = keyed if keyed is not None else keyed_packets(packets)
     if drop_repeats:
@@ -252,7 +258,7 @@ def assign_flows(packets: DataFrame, settings: FlowSettings | None = None,
     if choose_strategy(packets, strategy) == "split":
         return _split_assign(packets, settings, drop_repeats, keep)
     settings = settings or FlowSettings()
-    sess = sessionize(packets, settings.inactivity_timeout, drop_repeats, keyed)
+    sess = sessionize(packets, settings.inactivity_timeout, drop_repeats, keyed, "walk")
     in_head = F.col("ts_us") - F.col("session_start") < F.lit(settings.max_us)
     head = sess.filter(in_head).withColumns({
         "flow_start": F.col("session_start"),
