@@ -7,6 +7,7 @@ and minute or hour buckets are all defined in UTC.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,12 +41,15 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. When the setting is
-    absent (a local session, as in tests) a fresh folder is created and
-    recorded in the session so that later calls agree.
+    The cluster names it in ``spark.checkpoint.dir``. Only a local session, whose
+    driver and tasks share one machine, may leave the setting out: it gets a fresh
+    folder, recorded in the session so that later calls agree. Elsewhere a missing
+    setting is an error, because each executor would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="packetflow-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
