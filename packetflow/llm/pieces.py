@@ -150,7 +150,7 @@ def codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, part_chars: int = 4_000_000) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, part_chars: int = 1_000_000) -> DataFrame:
     """(doc_id, ids, begins, ends, decoded) of every document; a null text is encoded as empty.
 
     ``begins`` and ``ends`` are byte offsets into the text. Texts are encoded in groups of

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from packetflow.session import new_run_folder
 
@@ -33,24 +33,55 @@ _BITS = 20
 _LOW = np.uint64(1 << 31)
 
 
+class _Pieces(dict):
+    """Ids of text that the tokenizer does not cut any further, which its merges never cross."""
+
+    def __init__(self, model: models.Model):
+        super().__init__()
+        self.model = model
+        # The model's alphabet: printable Latin-1 characters stand for themselves, the
+        # other bytes, in order, for the characters from U+0100 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        other = [b for b in range(256) if b not in plain]
+        self.alphabet = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
+
+    def __missing__(self, piece: str) -> bytes:
+        symbols = piece.encode().decode("latin-1").translate(self.alphabet)
+        ids = np.array([token.id for token in self.model.tokenize(symbols)], "<u4").tobytes()
+        if len(piece) < 40:
+            self[piece] = ids
+        return ids
+
+
 class TextEncoder(dict):
-    """Ids of texts as little-endian 32-bit bytes, remembered by word.
+    """Ids of texts as little-endian 32-bit bytes, remembered by word and by piece.
 
     A byte-level tokenizer never joins a word with the white space after it, so a text is
     the sum of its words, each with the white space before it. Texts with rarer kinds of
-    white space or with the string of a special token are encoded whole.
+    white space or with the string of a special token are encoded whole, as all texts are
+    if the tokenizer changes them before it cuts them.
     """
 
     WORDS = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
     WHOLE = re.compile(r"[^\S \n\t\r]|<\|")
-    ROOM = 400_000
+    ROOM = 900_000
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.pieces = _Pieces(self.tokenizer.model)
+        self.cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        if self.tokenizer.normalizer is not None:
+            self.encode = self.whole
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.whole(word)
+        body = word[1:] if word[0] == " " else word
+        if body.isalpha():
+            ids = self.pieces[word]
+        elif body[:-1].isalpha():  # most often a comma or a full stop at the end
+            ids = self.pieces[word[:-1]] + self.pieces[word[-1]]
+        else:
+            ids = b"".join([self.pieces[word[a:b]] for _, (a, b) in self.cut(word)])
         if len(word) < 40:
             self[word] = ids
         return ids
@@ -61,8 +92,9 @@ class TextEncoder(dict):
     def encode(self, text: str) -> bytes:
         if self.WHOLE.search(text):
             return self.whole(text)
-        if len(self) > self.ROOM:
-            self.clear()
+        for known in (self, self.pieces):
+            if len(known) > self.ROOM:
+                known.clear()
         return b"".join(map(self.__getitem__, self.WORDS.findall(text)))
 
 
@@ -163,8 +195,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end: int | Non
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in _id_arrays(batch):
-                own = np.bincount(ids, minlength=len(totals))
+            for first in range(0, len(batch), 500):
+                own = np.bincount(np.concatenate(list(_id_arrays(batch.slice(first, 500)))), minlength=len(totals))
                 own[:len(totals)] += totals
                 totals = own
         seen = np.flatnonzero(totals)
