@@ -149,6 +149,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(measure, "doc_id long, score double")
 
 
+def accept_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents whose score reaches ACCEPT, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(text_features(batch.column("text"))) >= ACCEPT))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(column: str, folds: int, fold: int) -> F.Column:
     """Whether a row belongs to the fold that no model learns from."""
     return F.coalesce(F.pmod(F.crc32(F.col(column).cast("string")), F.lit(folds)) == fold, F.lit(False))
