@@ -32,7 +32,7 @@ from packetflow.operators.flows import (
 )
 from packetflow.plans import batch, upsert
 from packetflow.schemas import FLOW_COLUMNS, FLOW_COUNTER_COLUMNS, PACKET_COLUMNS
-from packetflow.session import ensure_utc, new_run_folder
+from packetflow.session import checkpoint_root, ensure_utc, new_run_folder
 from packetflow.sources import pcap
 from packetflow.streaming import flows as streaming_flows
 from packetflow.streaming import packets as streaming_packets
@@ -185,7 +185,10 @@ def one_way_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    flows = _flow_counters(_packets(spark, data_dir))
+    # The flows are stored once: joining on their decoded columns directly would make the
+    # planner copy the whole decode into the join keys.
+    checkpoint_root(spark)
+    flows = _flow_counters(_packets(spark, data_dir)).select(*enrich.FLOW_ID).checkpoint()
     return enrich.service_labels(flows, read_table(spark, data_dir, "service_ports"))
 
 
