@@ -31,8 +31,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the smallest doc_id of every group of near copies, and one of repeated rows."""
     groups = similar_sets.group_similar(docs).checkpoint()
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min(F.col("component_id") != F.col("doc_id")).alias("copy"))
-    kept = docs.join(ids.where("copy").select("doc_id"), "doc_id", "left_anti")
-    repeated = ids.where("rows > 1 and not copy").select("doc_id")
+    copies = similar_sets.broadcast_if_few(ids.where("copy").select("doc_id"))
+    repeated = similar_sets.broadcast_if_few(ids.where("rows > 1 and not copy").select("doc_id"))
+    kept = docs.join(copies, "doc_id", "left_anti")
     return kept.join(repeated, "doc_id", "left_anti").union(
         kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 

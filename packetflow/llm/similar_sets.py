@@ -28,6 +28,7 @@ from packetflow.llm.text_arrays import mix, shingle_sets
 from packetflow.session import new_run_folder
 
 BLOCK_SETS = 512
+BROADCAST_IDS = 500_000
 #: Sets above this size never enumerate subsets.
 LARGEST_LIGHT = 20
 
@@ -60,6 +61,11 @@ def _sets(docs: DataFrame, size: int, percent: int, whole: bool) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(build, "doc_id long, n long, content long, tokens array<long>")
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Stored ids, marked for broadcast if they are few; otherwise the join shuffles."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _signatures(nodes: DataFrame, light: int, percent: int) -> DataFrame:
     """(content, signature): where sets that could be linked are sure to meet."""
 
@@ -135,13 +141,19 @@ def group_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataF
     _sets(docs, shingle, percent, whole=False).write.parquet(os.path.join(folder, "sketch"))
     sketch = spark.read.parquet(os.path.join(folder, "sketch"))
 
-    # Sets whose smallest hashes mostly occur nowhere else cannot have a partner.
-    posted = sketch.where("n > 0").select("content", "n", F.explode("tokens").alias("token"))
-    common = posted.groupBy("token").agg(F.min("content").alias("x"), F.max("content").alias("y")).where("x != y").select("token")
+    # Sets whose smallest hashes mostly occur nowhere else cannot have a partner. The second
+    # time, only sets that are left count.
     enough = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 10))
-    possible = posted.join(common, "token").groupBy("content", "n").agg(F.count_distinct("token").alias("seen")).where(F.col("seen") >= enough)
-    chosen = sketch.select("doc_id", "content").join(possible.select("content"), "content").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    left = sketch.where("n > 0")
+    for i in range(2):
+        posted = left.select("content", "n", F.explode("tokens").alias("token"))
+        common = posted.groupBy("token").agg(F.min("content").alias("x"), F.max("content").alias("y")).where("x != y").select("token")
+        possible = posted.join(common, "token").groupBy("content", "n").agg(F.count_distinct("token").alias("seen")).where(F.col("seen") >= enough)
+        possible.select("content").write.parquet(os.path.join(folder, f"possible-{i}"))
+        possible = broadcast_if_few(spark.read.parquet(os.path.join(folder, f"possible-{i}")))
+        left = left.join(possible, "content", "left_semi")
+    left.groupBy("content").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct().write.parquet(os.path.join(folder, "chosen"))
+    texts = docs.select("doc_id", "text").join(broadcast_if_few(spark.read.parquet(os.path.join(folder, "chosen"))), "doc_id", "left_semi")
     _sets(texts, shingle, percent, whole=True).select("content", "n", "tokens").where("n > 0").dropDuplicates(["content"]).write.parquet(os.path.join(folder, "sets"))
     sets = spark.read.parquet(os.path.join(folder, "sets"))
 
