@@ -9,6 +9,7 @@ result as a DataFrame. The operators they compose live in
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,15 @@ from packetflow.sources import pcap
 from packetflow.streaming import flows as streaming_flows
 from packetflow.streaming import packets as streaming_packets
 from packetflow.streaming import state as streaming_state
-from packetflow.sources.tables import read_frames, read_packet_records, read_table, table_path
+from packetflow.sources.tables import (
+    read_by_sensor,
+    read_frames,
+    read_packet_records,
+    read_table,
+    table_path,
+)
+
+log = logging.getLogger(__name__)
 
 # Report parameters: the time at which expiry and evictions are judged, the
 # time given to packets without one, the size of the bounded flow table, the
@@ -299,7 +308,12 @@ def _capture_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pcap.scan_captures(_capture_listing(spark, data_dir))
+    """Frames of all capture files; files that are skipped are listed in a table and logged."""
+    files = _capture_listing(spark, data_dir)
+    skipped = os.path.join(new_run_folder(spark, "capture-scan"), "skipped")
+    pcap.skipped_files(files).write.parquet(skipped)
+    log.warning("%d capture files skipped, see %s", spark.read.parquet(skipped).count(), skipped)
+    return pcap.scan_captures(files)
 
 
 def capture_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +344,7 @@ def flows_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def packet_log_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_folder(spark, "packet-log")
     paths = batch.packet_log_from_captures(spark, table_path(data_dir, "capture_files"), out)
-    return spark.read.parquet(paths["lines"]).select("sensor_id", "day", "line_no", "line")
+    return read_by_sensor(spark, paths["lines"]).select("sensor_id", "day", "line_no", "line")
 
 
 def clean_packet_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +369,7 @@ def flow_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = os.path.join(root, "flows")
     upsert.create_flow_table(frames.filter(F.col("timestamp") < edge), table)
     upsert.upsert_flow_table(spark, table, frames, AS_OF, root)
-    return spark.read.parquet(table).select(*FLOW_COUNTER_COLUMNS)
+    return read_by_sensor(spark, table).select(*FLOW_COUNTER_COLUMNS)
 
 
 # Streams. Each run reads the stored frames as a stream (the table's file is
@@ -484,9 +498,10 @@ def streaming_active_flow_counts(spark: SparkSession, data_dir: str) -> DataFram
     job.flush(spark)
     flows = job.emitted(spark).drop("packets")
     with_next = lifecycle.with_next_start(flows)
-    span = flows.groupBy("sensor_id").agg(
-        F.min(F.unix_micros("start_time")).alias("first_us"),
-        F.max(F.unix_micros("end_time")).alias("last_us"))
+    # A sensor's minutes run from its first to its last packet, whether or not in a flow.
+    span = _packets(spark, data_dir).where("timestamp is not null").groupBy("sensor_id").agg(
+        F.min(F.unix_micros("timestamp")).alias("first_us"),
+        F.max(F.unix_micros("timestamp")).alias("last_us"))
     return lifecycle.open_flows_per_minute(with_next, span)
 
 
@@ -516,13 +531,15 @@ def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect incidents and append them to a history table; return the table."""
+    """Append incidents and their flows to history tables; return each incident's flows."""
     predictions, _ = _trained(spark, data_dir)
-    history = os.path.join(new_run_folder(spark, "incidents"), "history")
-    found = detection.incidents(predictions).persist()
-    detection.append_incidents(spark, found, history)
-    detection.append_incidents(spark, found, history)
-    return spark.read.parquet(history)
+    root = new_run_folder(spark, "incidents")
+    history, evidence = os.path.join(root, "history"), os.path.join(root, "evidence")
+    flows = detection.incident_flows(predictions).persist()
+    detection.append_incidents(spark, detection.incidents(flows), history)
+    detection.append_incidents(spark, flows, evidence)
+    return read_by_sensor(spark, history).join(
+        read_by_sensor(spark, evidence).select("incident_id", *detection.EVIDENCE), "incident_id")
 
 
 def live_attack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ Decode rules:
   order). Any other link type, and any non-IP payload, is kept as a packet of
   protocol ``Other`` carrying only its sensor, seq, time and length.
 * Only the outermost IPv4 or IPv6 header is decoded. The IPv4 header length
-  is honoured; up to ``MAX_IPV6_EXTENSIONS`` IPv6 extension headers are
-  walked to find the transport protocol number.
+  is honoured; all IPv6 extension headers are walked to find the transport
+  protocol number.
 * Ports, flags and window come only from a complete TCP (20 byte) or UDP
   (8 byte) header of a first or unfragmented packet.
 * Null frames, empty frames and IP headers cut short are rejected with a
@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 
 from packetflow.schemas import PACKET_COLUMNS
 
-MAX_IPV6_EXTENSIONS = 4
-
 # TCP flag letters from the lowest bit to the highest.
 TCP_FLAG_LETTERS = "FSRPAUEC"
 
@@ -41,6 +39,7 @@ LOOPBACK_IPV6_FAMILIES = (24, 28, 30)
 _IPV6_GENERIC_EXTENSIONS = (0, 43, 60, 135, 139, 140)
 _IPV6_FRAGMENT = 44
 _IPV6_AUTH = 51
+_IPV6_EXTENSIONS = (*_IPV6_GENERIC_EXTENSIONS, _IPV6_FRAGMENT, _IPV6_AUTH)
 
 REJECT_NULL = "null frame"
 REJECT_EMPTY = "empty frame"
@@ -107,6 +106,25 @@ def _ipv6_text(groups: str) -> str:
     return f"CASE WHEN {mapped} THEN concat('::ffff:', {dotted}) ELSE {trimmed} END"
 
 
+def _ipv6_extension_walk() -> str:
+    """Follow extension headers from ``_th``: the last protocol number and where it starts.
+
+    ``at`` becomes null when a header is cut short, which ends the walk.
+    """
+    size = (f"CASE WHEN s.proto IN ({_in(_IPV6_GENERIC_EXTENSIONS)}) THEN ({_u('s.at + 1', 1)} + 1) * 8 "
+            f"WHEN s.proto = {_IPV6_AUTH} THEN ({_u('s.at + 1', 1)} + 2) * 4 "
+            f"WHEN s.proto = {_IPV6_FRAGMENT} THEN 8 END")
+    whole = f"coalesce(s.at + {size} <= _len, false)"
+    later = f"s.proto = {_IPV6_FRAGMENT} AND shiftright({_u('s.at + 2', 2)}, 3) != 0"
+    return (
+        "aggregate(sequence(0L, (_len - _th) DIV 8), "
+        "named_struct('proto', _proto, 'at', _th, 'later_frag', false), (s, i) -> "
+        f"CASE WHEN s.at IS NULL OR s.proto NOT IN ({_in(_IPV6_EXTENSIONS)}) THEN s "
+        f"WHEN {whole} THEN named_struct('proto', {_u('s.at', 1)}, 'at', s.at + {size}, "
+        f"'later_frag', s.later_frag OR coalesce({later}, false)) "
+        "ELSE named_struct('proto', s.proto, 'at', CAST(NULL AS BIGINT), 'later_frag', s.later_frag) END)")
+
+
 def _decode_stages() -> list[dict[str, str]]:
     """The decode as successive projections: each dict adds (or replaces) columns."""
     stages: list[dict[str, str]] = []
@@ -168,22 +186,14 @@ def _decode_stages() -> list[dict[str, str]]:
         "src_ip": f"coalesce(_src4, {_ipv6_text('_src6')})",
         "dst_ip": f"coalesce(_dst4, {_ipv6_text('_dst6')})",
     })
-    generic = _in(_IPV6_GENERIC_EXTENSIONS)
-    for _ in range(MAX_IPV6_EXTENSIONS):
-        stages.append({"_kind": (f"CASE WHEN _v != 6 THEN 0 WHEN _proto IN ({generic}) THEN 1 "
-                                 f"WHEN _proto = {_IPV6_AUTH} THEN 2 "
-                                 f"WHEN _proto = {_IPV6_FRAGMENT} THEN 3 ELSE 0 END")})
-        stages.append({"_eb1": f"CASE WHEN _kind > 0 THEN {_u('_th + 1', 1)} END"})
-        stages.append({"_elen": ("CASE WHEN _kind = 1 THEN (_eb1 + 1) * 8 "
-                                 "WHEN _kind = 2 THEN (_eb1 + 2) * 4 WHEN _kind = 3 THEN 8 END")})
-        stages.append({"_step": "_kind > 0 AND coalesce(_th + _elen <= _len, false)"})
-        stages.append({
-            "_proto": f"CASE WHEN _step THEN {_u('_th', 1)} ELSE _proto END",
-            "_th": ("CASE WHEN _step THEN _th + _elen WHEN _kind > 0 THEN CAST(NULL AS BIGINT) "
-                    "ELSE _th END"),
-            "_later_frag": ("_later_frag OR coalesce(_step AND _kind = 3 "
-                            f"AND shiftright({_u('_th + 2', 2)}, 3) != 0, false)"),
-        })
+    # The walk runs only for packets that have extension headers, each at least 8 bytes long.
+    stages.append({"_walk": (f"CASE WHEN _v = 6 AND _proto IN ({_in(_IPV6_EXTENSIONS)}) "
+                             f"THEN {_ipv6_extension_walk()} END")})
+    stages.append({
+        "_proto": "coalesce(_walk.proto, _proto)",
+        "_th": "CASE WHEN _walk IS NULL THEN _th ELSE _walk.at END",
+        "_later_frag": "_later_frag OR coalesce(_walk.later_frag, false)",
+    })
     stages.append({
         "_tcp": "coalesce(NOT _later_frag AND _proto = 6 AND _th + 20 <= _len, false)",
         "_udp": "coalesce(NOT _later_frag AND _proto = 17 AND _th + 8 <= _len, false)",
@@ -257,7 +267,7 @@ def split_decoded(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     decoded = decode_frames(frames)
     kept = decoded.filter(F.col("reject_reason").isNull()).select(*PACKET_COLUMNS)
     rejected = decoded.filter(F.col("reject_reason").isNotNull()).select(
-        "sensor_id", "seq", "reject_reason")
+        "sensor_id", "seq", "reject_reason", "timestamp")
     return kept, rejected
 
 

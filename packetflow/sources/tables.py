@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,25 +22,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that splits into fewer partitions than the cluster has cores.
-
-    Parquet splits by row group, so a small table written as one row group is
-    read by a single task and everything fused into that scan (the frame
-    decode) would run on one core. A round-robin repartition fixes that for
-    such inputs; large inputs already have many splits and are left alone, so
-    no shuffle is added where it would cost.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def read_by_sensor(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table partitioned by ``sensor_id``; ids made of digits stay the text they were."""
+    found = spark.read.parquet(path).schema
+    return spark.read.schema(StructType([
+        StructField(f.name, StringType() if f.name == "sensor_id" else f.dataType) for f in found
+    ])).parquet(path)
 
 
 def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured link-layer frames: sensor_id, seq, timestamp, link_type, frame."""
-    return spread(read_table(spark, data_dir, "frames").select(
-        "sensor_id", "seq", "timestamp", "link_type", "frame"))
+    return read_table(spark, data_dir, "frames").select(
+        "sensor_id", "seq", "timestamp", "link_type", "frame")
 
 
 def read_packet_records(spark: SparkSession, data_dir: str) -> DataFrame:
