@@ -312,7 +312,8 @@ def scan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _capture_listing(spark, data_dir)
     skipped = os.path.join(new_run_folder(spark, "capture-scan"), "skipped")
     pcap.skipped_files(files).write.parquet(skipped)
-    log.warning("%d capture files skipped, see %s", spark.read.parquet(skipped).count(), skipped)
+    if count := spark.read.parquet(skipped).count():
+        log.warning("%d capture files skipped, see %s", count, skipped)
     return pcap.scan_captures(files)
 
 
