@@ -6,25 +6,16 @@ are ordered by (timestamp, seq); a packet opens a new flow when the gap to the
 previous packet is at least the inactivity timeout, or when it comes at least
 ``max_duration`` after the first packet of the current flow.
 
-Plan shape (one hash exchange on the flow key):
+Plan shape, the same for every input size:
 
 1. ``flow_keys`` is a narrow projection: the endpoint pair is ordered by
    (address text, port with null as -1) and ``swapped`` remembers whether the
    packet travels from the larger to the smaller endpoint.
-2. A window over (key ordered by timestamp, seq) drops repeated deliveries
-   (same seq next to each other), finds idle gaps with ``lag`` and carries the
-   session start with a running ``max``.
-3. Packets less than ``max_duration`` after their session start belong to the
-   session's first flow. Only the remaining packets of long sessions need the
-   duration rule, whose every boundary depends on the one before. They are
-   range-sorted and walked by a streaming ``mapInPandas`` pass that keeps just
-   the current flow start between Arrow batches, jumping from start to start
-   with a binary search, so no group is ever collected in memory.
-4. The two branches are aggregated separately on the partitioning they
-   already have, then unioned. ``close_reason`` needs the key's next flow
-   start (the ``lead`` of the last packet) and the sensor's last packet time,
-   a per-sensor aggregate that adaptive execution broadcasts once its size is
-   known.
+2. Packets are exchanged by key and hour, so a busy connection spreads over
+   tasks. A narrow pass over the packet times first tells every hour which flow
+   it begins in (``flow_starts``).
+3. Packets are aggregated per flow. ``close_reason`` needs the key's next packet
+   time and the sensor's last one, which comes from the narrow pass.
 """
 
 from __future__ import annotations
@@ -32,11 +23,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packetflow.functions.text import flow_protocol_label
+from packetflow.operators.flow_starts import HOUR_US, NO_LIMIT, hour_entries, hour_outcomes, packet_flows
 from packetflow.schemas import FLOW_COUNTER_COLUMNS, FLOW_KEY, PACKET_COLUMNS
 
 KEY_COLUMNS = ["sensor_id", "key_src_ip", "key_dst_ip", "key_src_port", "key_dst_port",
@@ -117,224 +109,56 @@ def _prepared(packets: DataFrame) -> DataFrame:
     })
 
 
-def keyed_packets(packets: DataFrame) -> DataFrame:
-    """Eligible packets with key columns, hash-partitioned by the flow key.
-
-    Every later step of a flow job (the key window, both flow branches, the
-    per-sensor last packet time) derives from this one exchange, so Spark
-    shuffles the packets once and reuses that shuffle for each branch.
-    """
-    return _prepared(packets).repartition(*KEY_COLUMNS)
-
-
-def _key_window() -> Window:
-    return Window.partitionBy(*KEY_COLUMNS).orderBy("ts_us", "seq")
-
-
-def sessionize(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVITY_TIMEOUT,
-               drop_repeats: bool = True, keyed: DataFrame | None = None,
-               strategy: str = "auto") -> DataFrame:
-    """Eligible keyed packets with ``session_start`` (epoch microseconds).
-
-    A gap of at least the timeout, exactly equal included, starts a session.
-    With ``drop_repeats`` repeated deliveries of one (sensor_id, seq) count once;
-    they sort next to each other inside the key window, so this costs no
-    extra shuffle. ``strategy`` is as for ``assign_flows``: large inputs are
-    windowed per (key, hour) instead of per key (see ``choose_strategy``).
-    """
-    idle_us = FlowSettings(inactivity_timeout=inactivity_timeout).idle_us
-    if keyed is None and choose_strategy(packets, strategy) == "split":
-        from packetflow.operators.long_sessions import bucketed_sessions
-
-        return bucketed_sessions(_prepared(packets), idle_us, drop_repeats)
-    w = _key_window()
-    df = keyed if keyed is not None else keyed_packets(packets)
-    if drop_repeats:
-        prev_seq = F.lag("seq").over(w)
-        df = df.withColumn("_prev_seq", prev_seq).filter(
-            F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))
-        ).drop("_prev_seq")
-    df = df.withColumns({
-        "_prev_ts": F.lag("ts_us").over(w),
-        "_next_ts": F.lead("ts_us").over(w),
-    })
-    df = df.withColumn(
-        "_boundary",
-        F.col("_prev_ts").isNull() | (F.col("ts_us") - F.col("_prev_ts") >= F.lit(idle_us)),
-    )
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns({
-        "session_start": F.max(F.when(F.col("_boundary"), F.col("ts_us"))).over(running),
-        "_session_swapped": F.last(F.when(F.col("_boundary"), F.col("swapped")),
-                                   ignorenulls=True).over(running),
-    })
+def _hourly(packets: DataFrame) -> DataFrame:
+    return _prepared(packets).withColumn("hour", F.floor(F.col("ts_us") / F.lit(HOUR_US)))
 
 
-def _tail_walker(max_us: int, group_columns: list[str]):
-    """Build the per-partition function that applies the duration rule.
-
-    Input rows arrive sorted by (group, ts_us, seq). For each group (one long
-    session) the first row opens a flow; every later row at least
-    ``max_us`` after the current flow start opens the next one.
-    """
-
-    def walk(batches):
-        carry_key = None
-        carry_start = 0
-        carry_swapped = False
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            cols = []
-            for c in group_columns:
-                s = pdf[c]
-                if s.dtype.kind == "f" or s.isna().any():
-                    s = s.fillna(-2)
-                cols.append(s.to_numpy())
-            change = np.zeros(n, dtype=bool)
-            for v in cols:
-                change[1:] |= v[1:] != v[:-1]
-            first_key = tuple(v[0] for v in cols)
-            change[0] = carry_key is None or first_key != carry_key
-            carry_key = tuple(v[-1] for v in cols)
-
-            ts = pdf["ts_us"].to_numpy(dtype=np.int64)
-            sw = pdf["swapped"].to_numpy(dtype=bool)
-            starts = np.empty(n, dtype=np.int64)
-            first_sw = np.empty(n, dtype=bool)
-            is_first = np.zeros(n, dtype=bool)
-            bounds = np.append(np.flatnonzero(change), n)
-            if bounds[0] != 0:
-                bounds = np.insert(bounds, 0, 0)
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                if change[a]:
-                    s, s_sw = ts[a], sw[a]
-                    is_first[a] = True
-                else:
-                    s, s_sw = carry_start, carry_swapped
-                pos = a
-                seg = ts[a:b]
-                while True:
-                    nxt = a + int(np.searchsorted(seg, s + max_us, side="left"))
-                    starts[pos:nxt] = s
-                    first_sw[pos:nxt] = s_sw
-                    if nxt >= b:
-                        break
-                    s, s_sw, pos = ts[nxt], sw[nxt], nxt
-                    is_first[nxt] = True
-                carry_start, carry_swapped = s, s_sw
-            out = pdf.copy()
-            out["flow_start"] = starts
-            out["first_swapped"] = first_sw
-            out["_flow_first"] = is_first
-            yield out
-
-    return walk
-
-
-# Columns every flow branch carries; both branches must carry the same set so
-# that Spark sees identical inputs below the key exchange and shuffles once.
-_BASE_COLUMNS = KEY_COLUMNS + ["seq", "ts_us", "swapped", "bytes"]
-_WINDOW_COLUMNS = ["_prev_ts", "_next_ts", "session_start"]
+def _hour_outcomes(packets: DataFrame, settings: FlowSettings) -> DataFrame:
+    """How each hour of a key can end (see ``flow_starts.hour_outcomes``)."""
+    narrow = _hourly(packets).select(*KEY_COLUMNS, "hour", "ts_us", "seq", "swapped")
+    schema = T.StructType([narrow.schema[c] for c in [*KEY_COLUMNS, "hour"]]
+                          + [T.StructField(c, T.LongType()) for c in ("first", "last", "until", "flow_start")]
+                          + [T.StructField("first_swapped", T.BooleanType())])
+    return (narrow.repartition(*KEY_COLUMNS, "hour")
+            .sortWithinPartitions(*KEY_COLUMNS, "hour", "ts_us", "seq")
+            .mapInArrow(hour_outcomes(KEY_COLUMNS, settings.idle_us, settings.max_us), schema))
 
 
 def assign_flows(packets: DataFrame, settings: FlowSettings | None = None,
-                 drop_repeats: bool = True, keyed: DataFrame | None = None,
-                 carry: list[str] | None = None, strategy: str = "auto"
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Per-packet flow membership, as two branches that share no flow.
-
-    Returns (head, tail): head rows belong to the first flow of their idle
-    session, tail rows to later flows of long sessions. Both carry the key
-    columns, seq, ts_us, swapped, bytes, ``flow_start`` (epoch microseconds),
-    ``first_swapped`` (the direction of the flow's first packet),
-    ``_flow_first``, ``_prev_ts`` and ``_next_ts``, plus the packet columns in
-    ``carry`` (all packet columns when None). The aggregation over the
-    branches should use every base column, which the flow aggregates do.
+                 drop_repeats: bool = True, carry: list[str] | None = None,
+                 outcomes: DataFrame | None = None) -> DataFrame:
+    """Every eligible packet with the flow it belongs to.
+
+    Returns the key columns, seq, ts_us, swapped, bytes and the packet columns in
+    ``carry`` (all when None), with ``flow_start`` (epoch microseconds),
+    ``first_swapped`` (the direction of the flow's first packet), ``_flow_first``,
+    and the times of the key's packets before and after, ``_prev_ts`` and
+    ``_next_ts``. With ``drop_repeats`` repeated deliveries of one (sensor_id, seq)
+    count once; they sort next to each other, so this costs no extra shuffle.
     """
-    carry = list(PACKET_COLUMNS if carry is None else carry)
-    keep = list(dict.fromkeys(_BASE_COLUMNS + carry + _WINDOW_COLUMNS))
-    if choose_strategy(packets, strategy) == "split":
-        return _split_assign(packets, settings, drop_repeats, keep)
     settings = settings or FlowSettings()
-    sess = sessionize(packets, settings.inactivity_timeout, drop_repeats, keyed, "walk")
-    in_head = F.col("ts_us") - F.col("session_start") < F.lit(settings.max_us)
-    head = sess.filter(in_head).withColumns({
-        "flow_start": F.col("session_start"),
-        "first_swapped": F.col("_session_swapped"),
-        "_flow_first": F.col("_boundary"),
-    })
-    group_cols = KEY_COLUMNS + ["session_start"]
-    tail_in = sess.filter(~in_head).select(*keep)
-    # Rows stay in the key partitioning of the shared exchange; a session never
-    # spans two partitions, so sorting within partitions is enough.
-    tail_sorted = tail_in.sortWithinPartitions(*group_cols, "ts_us", "seq")
-    out_schema = T.StructType(
-        tail_sorted.schema.fields + [
-            T.StructField("flow_start", T.LongType()),
-            T.StructField("first_swapped", T.BooleanType()),
-            T.StructField("_flow_first", T.BooleanType()),
-        ]
-    )
-    tail = tail_sorted.mapInPandas(_tail_walker(settings.max_us, group_cols), out_schema)
-    cols = keep + ["flow_start", "first_swapped", "_flow_first"]
-    return head.select(*cols), tail.select(*cols)
-
-
-# Inputs larger than this (planner estimate, bytes) use the plan that splits
-# hot keys over tasks; smaller ones use the single-exchange plan. At 8 GiB a
-# key holding a third of the packets is under 3 GiB, which one task still
-# sorts and walks in about the time of the split plan's extra rounds.
-SPLIT_THRESHOLD_CONF = "spark.packetflow.flows.splitHotKeysAboveBytes"
-DEFAULT_SPLIT_THRESHOLD = 8 * 1024 ** 3
-
-
-def choose_strategy(packets: DataFrame, strategy: str = "auto") -> str:
-    """'walk' (one exchange; each key in one task) or 'split' (hot keys spread).
-
-    ``auto`` picks by the planner's size estimate of the packets, which needs
-    no job; the threshold is read from the session setting
-    ``spark.packetflow.flows.splitHotKeysAboveBytes``.
-    """
-    if strategy in ("walk", "split"):
-        return strategy
-    if strategy != "auto":
-        raise ValueError(f"unknown flow strategy {strategy!r}")
-    spark = packets.sparkSession
-    if packets.isStreaming:
-        return "walk"
-    limit = int(spark.conf.get(SPLIT_THRESHOLD_CONF, str(DEFAULT_SPLIT_THRESHOLD)))
-    # Read from the analysed plan, which already exists: optimising the decode
-    # plan only for this estimate would cost most of a second per query. The
-    # value is a Scala BigInt, which py4j hands over as a proxy or as an int.
-    size = packets._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    estimate = int(str(size))
-    return "split" if estimate > limit else "walk"
-
-
-def _split_assign(packets: DataFrame, settings: FlowSettings, drop_repeats: bool,
-                  keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    from packetflow.operators.long_sessions import bucketed_sessions, chain_flow_starts
-
-    sess = bucketed_sessions(_prepared(packets), settings.idle_us, drop_repeats)
-    in_head = F.col("ts_us") - F.col("session_start") < F.lit(settings.max_us)
-    head = sess.filter(in_head).withColumns({
-        "flow_start": F.col("session_start"),
-        "first_swapped": F.col("_session_swapped"),
-        "_flow_first": F.col("_boundary"),
-    })
-    tail = chain_flow_starts(sess.filter(~in_head).select(*keep), settings.max_us)
-    cols = keep + ["flow_start", "first_swapped", "_flow_first"]
-    return head.select(*cols), tail.select(*cols)
+    outcomes = _hour_outcomes(packets, settings) if outcomes is None else outcomes
+    by_hour = [*KEY_COLUMNS, "hour"]
+    around = [T.StructField(c, T.LongType()) for c in ("_prev_ts", "_next_ts", "flow_start")]
+    around.append(T.StructField("first_swapped", T.BooleanType()))
+    entries = (outcomes.repartition(*KEY_COLUMNS).sortWithinPartitions(*by_hour, "until")
+               .mapInArrow(hour_entries(KEY_COLUMNS, settings.idle_us, settings.max_us),
+                           T.StructType([outcomes.schema[c] for c in by_hour] + around)))
+    columns = list(dict.fromkeys(
+        [*KEY_COLUMNS, "seq", "ts_us", "swapped", "bytes", *(PACKET_COLUMNS if carry is None else carry)]))
+    rows = _hourly(packets).select(*columns, "hour")
+    schema = T.StructType([rows.schema[c] for c in columns] + around
+                          + [T.StructField("_flow_first", T.BooleanType())])
+    return (rows.unionByName(entries, allowMissingColumns=True)
+            .repartition(*by_hour).sortWithinPartitions(*by_hour, F.asc_nulls_first("ts_us"), "seq")
+            .mapInArrow(packet_flows(columns, settings.idle_us, settings.max_us, drop_repeats), schema))
 
 
 def assigned_packets(packets: DataFrame, settings: FlowSettings | None = None,
                      drop_repeats: bool = True) -> DataFrame:
     """Every eligible packet with its flow's key, ``flow_start`` and ``is_forward``."""
-    head, tail = assign_flows(packets, settings, drop_repeats, carry=[])
-    both = head.unionByName(tail)
-    return both.withColumn("is_forward", F.col("swapped") == F.col("first_swapped"))
+    assigned = assign_flows(packets, settings, drop_repeats, carry=[])
+    return assigned.withColumn("is_forward", F.col("swapped") == F.col("first_swapped"))
 
 
 def packet_flow_assignment(packets: DataFrame, settings: FlowSettings | None = None) -> DataFrame:
@@ -372,23 +196,18 @@ def _counter_aggs(keep_packets: bool) -> list[Column]:
     return aggs
 
 
-def aggregate_flows(branch: DataFrame, aggs: list[Column]) -> DataFrame:
-    """Aggregate one branch of assigned packets per flow."""
-    return branch.groupBy(*KEY_COLUMNS, "flow_start").agg(*aggs)
+def aggregate_flows(assigned: DataFrame, aggs: list[Column]) -> DataFrame:
+    """Aggregate assigned packets per flow."""
+    return assigned.groupBy(*KEY_COLUMNS, "flow_start").agg(*aggs)
 
 
 def _flows_raw(packets: DataFrame, settings: FlowSettings, keep_packets: bool,
                drop_repeats: bool) -> tuple[DataFrame, DataFrame]:
     """(flows before finishing, each sensor's last eligible packet time)."""
-    carry = PACKET_COLUMNS if keep_packets else []
-    head, tail = assign_flows(packets, settings, drop_repeats, carry=carry)
-    aggs = _counter_aggs(keep_packets)
-    raw = aggregate_flows(head, aggs).unionByName(aggregate_flows(tail, aggs))
-    # The sensor's last eligible packet time: a map-side partial maximum over the
-    # packets, so only one row per sensor and task reaches the exchange.
-    last_seen = _prepared(packets).groupBy("sensor_id").agg(
-        F.max("ts_us").alias("_sensor_last"))
-    return raw, last_seen
+    outcomes = _hour_outcomes(packets, settings)
+    assigned = assign_flows(packets, settings, drop_repeats, PACKET_COLUMNS if keep_packets else [], outcomes)
+    last_seen = outcomes.groupBy("sensor_id").agg(F.max("last").alias("_sensor_last"))
+    return aggregate_flows(assigned, _counter_aggs(keep_packets)), last_seen
 
 
 def _finish(raw: DataFrame, settings: FlowSettings, keep_packets: bool,
@@ -469,8 +288,8 @@ def flow_counters(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTI
 def idle_sessions(packets: DataFrame, inactivity_timeout: float = DEFAULT_INACTIVITY_TIMEOUT,
                   drop_repeats: bool = True) -> DataFrame:
     """Sessions split only at idle gaps, with no duration cap."""
-    sess = sessionize(packets, inactivity_timeout, drop_repeats)
-    out = sess.groupBy(*KEY_COLUMNS, "session_start").agg(
+    sessions = assign_flows(packets, FlowSettings(inactivity_timeout, NO_LIMIT), drop_repeats, carry=[])
+    out = sessions.withColumnRenamed("flow_start", "session_start").groupBy(*KEY_COLUMNS, "session_start").agg(
         F.max("ts_us").alias("_end"),
         F.count(F.lit(1)).alias("packet_count"),
         F.sum("bytes").alias("byte_count"),
