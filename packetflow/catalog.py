@@ -473,7 +473,7 @@ def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def _aggregate_stream(spark: SparkSession, data_dir: str, width: str, slide: str | None,
                       by: tuple[str, ...]) -> DataFrame:
     root = new_run_folder(spark, "traffic-stream")
-    packets = streaming_packets.packet_stream(_frame_stream(spark, data_dir))
+    packets = streaming_packets.timely_packet_stream(_frame_stream(spark, data_dir))
     if by:
         packets = packets.filter(F.col("src_ip").isNotNull())
     agg = streaming_packets.traffic_per_window(packets, width, slide, by)
