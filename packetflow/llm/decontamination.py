@@ -30,7 +30,6 @@ PASSAGE = 64
 STEP = 8
 #: Fewer words than this are a phrase that any text may hold; such items are not searched.
 SHORTEST_ITEM = 8
-LONGEST_RUN = 16
 ITEM_BLOCK = 10_000
 MIN_COSINE = 0.55
 MIN_SUBSEQUENCE = 0.6
@@ -120,7 +119,7 @@ class Item:
 
     def __init__(self, item_id: int, words: np.ndarray, space: TermSpace):
         self.item_id, self.n = item_id, len(words)
-        self.run = min(LONGEST_RUN, max(1, round(len(words) / STEP)))
+        self.run = max(1, round(len(words) / STEP))
         terms = (words >> np.uint64(49)).astype(np.int64)
         self.vector = _unit(space.vectors[terms].sum(0))
         self.places: dict[int, int] = {}

@@ -17,6 +17,15 @@ def test_items_are_found_whole_reworded_and_nowhere_else(spark, documents, prose
     assert find_leaks(documents(docs[:3]), benchmark.limit(0)).count() == 0
 
 
+def test_long_items_are_found(spark, documents, prose):
+    items = [prose(n, n) for n in (300, 2000)]
+    docs = [(i, prose(150, i)) for i in range(60)]
+    docs += [(100 + i, f"{prose(93, 7)} {text} {prose(60, 8)}") for i, text in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(docs), benchmark).collect()}
+    assert found == {(100, 0), (101, 1)}
+
+
 def test_stored_documents_with_verbatim_items(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     read = lambda name: spark.read.parquet(os.path.join(folder, f"{name}.parquet")).collect()
