@@ -4,10 +4,10 @@ Passages are compared by latent meaning: a randomised singular value decompositi
 corpus's TF-IDF passages gives every term a short vector, and a passage is the sum of its
 terms. One pass over the corpus gathers all that the decomposition needs: the passages that
 hold each term, and the product of the term matrix with a random one (Nystrom's method then
-yields the singular vectors). Runs of each document's words, of about an item's length, that
-point the same way as the item are candidates. A candidate counts if it shares a long common
-subsequence of words with the item and holds most of the item's answer, which is taken to be
-its rarest terms.
+yields the singular vectors). A run of a document's words counts if it points the same way as
+the item and shares a long common subsequence of words with it. Where the subsequence is only
+just long enough, the run must also hold most of the item's answer, which is taken to be its
+rarest terms.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SHORTEST_ITEM = 8
 ITEM_BLOCK = 10_000
 MIN_COSINE = 0.55
 MIN_SUBSEQUENCE = 0.6
+#: A find with fewer shared words than this above the minimum must hold the item's answer too.
+BORDERLINE = 2
 ANSWER_TERMS = 5
 _CHUNKS = 32
 
@@ -119,73 +121,120 @@ class Item:
 
     def __init__(self, item_id: int, words: np.ndarray, space: TermSpace):
         self.item_id, self.n = item_id, len(words)
-        self.run = max(1, round(len(words) / STEP))
+        self.fewest = self.n - int((1 - MIN_SUBSEQUENCE) * self.n + 1e-6)
+        self.step = max(STEP, self.n // STEP)
+        #: Words compared at a time: the item's length and room for a shifted start and added words.
+        self.reach = self.n + 2 * self.step
         terms = (words >> np.uint64(49)).astype(np.int64)
         self.vector = _unit(space.vectors[terms].sum(0))
         self.places: dict[int, int] = {}
         for i, word in enumerate(words.tolist()):
             self.places[word] = self.places.get(word, 0) | 1 << i
         rare = {w: -space.weight[t] for w, t in zip(words.tolist(), terms, strict=True)}
-        self.answer = sorted(rare, key=lambda w: (rare[w], w))[:ANSWER_TERMS]
+        self.rarest = sorted(rare, key=lambda w: (rare[w], w))
+        self.answer = self.rarest[:ANSWER_TERMS]
 
-    def subsequence(self, words: list[int]) -> float:
-        """Longest common subsequence with these words, as a share of the item."""
+    def subsequence(self, words: list[int]) -> int:
+        """Length of the longest common subsequence with these words."""
         full = (1 << self.n) - 1
         row = full
         for word in words:
             hit = row & self.places.get(word, 0)
             row = (row + hit | row - hit) & full
-        return 1 - row.bit_count() / self.n
-
-    def answered(self, words: list[int]) -> float:
-        return sum(w in words for w in self.answer) / len(self.answer)
+        return self.n - row.bit_count()
+
+    def answered(self, words: list[int]) -> bool:
+        return sum(w in words for w in self.answer) > len(self.answer) / 2
+
+    def cosine(self, words: np.ndarray, space: TermSpace) -> float:
+        """Highest cosine of the item with a run of its length among these words."""
+        total = np.cumsum(space.vectors[(words >> np.uint64(49)).astype(np.int64)], axis=0, dtype=float)
+        total = np.concatenate([np.zeros((1, RANK)), total])
+        run = min(self.n, len(words))
+        return float((_unit(total[run:] - total[:-run]) @ self.vector).max())
+
+    def best_place(self, words: np.ndarray, space: TermSpace) -> tuple[float, float]:
+        """(subsequence share, cosine) where these words match the item best, or zeros."""
+        best = (0.0, 0.0)
+        if self.subsequence(words.tolist()) < self.fewest:  # nor does any part of them reach it
+            return best
+        for i in range(0, len(words), self.step):
+            part = words[i:i + self.reach]
+            shared = self.subsequence(part.tolist())
+            if shared < self.fewest or shared < self.fewest + BORDERLINE and not self.answered(part.tolist()):
+                continue
+            cosine = self.cosine(part, space)
+            if cosine >= MIN_COSINE:
+                best = max(best, (shared / self.n, cosine))
+        return best
 
 
 class Items:
-    """Benchmark items with an index of their answers' words."""
+    """Benchmark items with an index of their rarer words.
+
+    A find lacks at most ``n - fewest`` of an item's words. So of any larger set of them it
+    holds the rest, and a text that holds fewer of the indexed ones cannot be a find.
+    """
 
     def __init__(self, items: list[Item]):
         self.items = items
-        pairs = sorted((w, i) for i, item in enumerate(items) for w in item.answer)
-        self.words, self.first = np.unique(np.array([w for w, _ in pairs], np.uint64), return_index=True)
-        self.holders = np.array([i for _, i in pairs], np.int64)
-        self.counts = np.diff(np.append(self.first, len(pairs)))
-        self.needed = np.array([len(item.answer) // 2 + 1 for item in items])
-
-    def answered(self, words: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        """(row, item) pairs where the row holds most of the item's answer anywhere."""
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        known = self.words[at] == words
-        row, word = np.divmod(np.unique(owner[known] * len(self.words) + at[known]), len(self.words))
+        self.needed = np.zeros(len(items), np.int64)
+        #: Texts are looked up in stretches of two spans; every part to compare lies within one.
+        self.span = np.array([1 << (item.reach - 1).bit_length() for item in items], np.int64)
+        entries = []
+        for i, item in enumerate(items):
+            self.needed[i] = item.fewest - item.n
+            for word in item.rarest:
+                if self.needed[i] > item.fewest // 6:
+                    break
+                entries.append((word, i, item.places[word].bit_count()))
+                self.needed[i] += entries[-1][2]
+        entries.sort()
+        self.words, self.first = np.unique(np.array([w for w, _, _ in entries], np.uint64), return_index=True)
+        self.counts = np.diff(np.append(self.first, len(entries)))
+        self.holder = np.array([i for _, i, _ in entries], np.int64)
+        self.times = np.array([n for _, _, n in entries], np.int64)
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[self.words >> np.uint64(44)] = True
+
+    def stretches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(row, item, words) of every stretch that holds enough of the item's indexed words."""
+        at = np.flatnonzero(self.seen[words >> np.uint64(44)])
+        word = np.minimum(np.searchsorted(self.words, words[at]), len(self.words) - 1)
+        known = self.words[word] == words[at]
+        at, word = at[known], word[known]
         n = self.counts[word]
-        held = self.holders[np.repeat(self.first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        pairs, seen = np.unique(np.repeat(row, n) * len(self.items) + held, return_counts=True)
-        return np.stack(np.divmod(pairs[seen >= self.needed[pairs % len(self.items)]], len(self.items)), 1)
+        entry = np.repeat(self.first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        begin = np.repeat(bounds[np.searchsorted(bounds, at, "right") - 1], n)
+        at, span = np.repeat(at, n), self.span[self.holder[entry]]
+        start = at - (at - begin) % span
+        earlier = start > begin
+        start = np.concatenate([start, (start - span)[earlier]])
+        start, entry = np.divmod(np.unique(start * len(self.holder) + np.concatenate([entry, entry[earlier]])), len(self.holder))
+        pairs, place = np.unique(start * len(self.items) + self.holder[entry], return_inverse=True)
+        held = np.bincount(place, self.times[entry], len(pairs))
+        for pair in pairs[held >= self.needed[pairs % len(self.items)]].tolist():
+            start, i = divmod(pair, len(self.items))
+            row = int(np.searchsorted(bounds, start, "right")) - 1
+            yield row, i, words[start:min(start + 2 * int(self.span[i]), bounds[row + 1])]
 
 
 def _search(texts: pa.Array, known: Items, space: TermSpace) -> Iterator[tuple[int, int, float, float]]:
     """(row, item_id, cosine, subsequence) of each item found in a text, at its best place.
 
-    Only texts that hold most of an item's answer are compared with it; elsewhere the
-    answer check, which every find must pass, would fail anyway.
+    Most passages of one language point roughly the same way, so the cosine alone leaves too
+    many candidates. It is taken last, where enough words are shared; the order of the checks
+    does not change what passes all of them.
     """
     for first, words, bounds in _words(texts):
         if not len(words) or not known.items:
             continue
-        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        for row, k in known.answered(words, owner).tolist():
-            item, own = known.items[k], words[bounds[row]:bounds[row + 1]]
-            steps = np.add.reduceat(space.vectors[(own >> np.uint64(49)).astype(np.int64)], np.arange(0, len(own), STEP), axis=0)
-            total = np.concatenate([np.zeros((1, RANK)), np.cumsum(steps, axis=0, dtype=float)])
-            at = np.arange(len(steps))
-            near = _unit(total[np.minimum(at + item.run, len(steps))] - total[at]) @ item.vector
-            best = (0.0, 0.0)
-            for i in np.flatnonzero(near >= MIN_COSINE).tolist():
-                part = own[max(0, (i - 1) * STEP):(i + item.run + 1) * STEP].tolist()
-                if item.answered(part) > 0.5:
-                    best = max(best, (item.subsequence(part), float(near[i])))
-            if best[0] >= MIN_SUBSEQUENCE:
-                yield first + row, item.item_id, best[1], best[0]
+        best: dict[tuple[int, int], tuple[float, float]] = {}
+        for row, i, part in known.stretches(words, bounds):
+            best[row, i] = max(best.get((row, i), (0.0, 0.0)), known.items[i].best_place(part, space))
+        for (row, i), (share, cosine) in best.items():
+            if share:
+                yield first + row, known.items[i].item_id, cosine, share
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -26,6 +26,16 @@ def test_long_items_are_found(spark, documents, prose):
     assert found == {(100, 0), (101, 1)}
 
 
+def test_reworded_items_without_their_rarest_words_are_found(spark, documents, prose):
+    docs = [(i, prose(400, i)) for i in range(60)]
+    swap = lambda text, every: " ".join(w if i % every else f"unseen{i}" for i, w in enumerate(text.split()))
+    part = lambda doc, start, n: " ".join(docs[doc][1].split()[start:start + n])
+    items = [swap(part(3, 101, 30), 6), swap(part(4, 5, 300), 3), swap(part(5, 377, 23), 4), swap(part(6, 50, 30), 2)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(docs), benchmark).collect()}
+    assert found == {(3, 0), (4, 1), (5, 2)}
+
+
 def test_stored_documents_with_verbatim_items(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     read = lambda name: spark.read.parquet(os.path.join(folder, f"{name}.parquet")).collect()
