@@ -532,15 +532,13 @@ def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append incidents and their flows to history tables; return each incident's flows."""
+    """Append the flows of incidents to a history table; return them with their incident's totals."""
     predictions, _ = _trained(spark, data_dir)
-    root = new_run_folder(spark, "incidents")
-    history, evidence = os.path.join(root, "history"), os.path.join(root, "evidence")
-    flows = detection.incident_flows(predictions).persist()
-    detection.append_incidents(spark, detection.incidents(flows), history)
-    detection.append_incidents(spark, flows, evidence)
-    return read_by_sensor(spark, history).join(
-        read_by_sensor(spark, evidence).select("incident_id", *detection.EVIDENCE), "incident_id")
+    history = os.path.join(new_run_folder(spark, "incidents"), "history")
+    detection.append_incidents(spark, detection.incident_flows(predictions), history)
+    flows = read_by_sensor(spark, history)
+    totals = detection.incidents(flows).withColumn("date", F.to_date("bucket_start"))
+    return totals.join(flows.select("incident_id", *detection.EVIDENCE), "incident_id")
 
 
 def live_attack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
