@@ -28,8 +28,8 @@ TERMS = 1 << 15
 RANK = 32
 PASSAGE = 64
 STEP = 8
-#: Fewer words than this are a phrase that any text may hold; such items are not searched.
-SHORTEST_ITEM = 8
+#: Items of fewer words count only where all their words stand in a row; parts of them are in any text.
+SHORTEST_REWORDED = 8
 ITEM_BLOCK = 10_000
 MIN_COSINE = 0.55
 MIN_SUBSEQUENCE = 0.6
@@ -42,10 +42,26 @@ _CHUNKS = 32
 _PLAIN = LOWER.copy()
 _PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
 
+#: First two bytes of characters written without spaces between words: Thai, Lao, Burmese, Khmer,
+#: Chinese and Japanese, with the wide punctuation among them.
+_UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in ((0xE0B8, 0xE0BB), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE380, 0xE383), (0xE390, 0xE9BF), (0xEFA4, 0xEFAB), (0xEFBC, 0xEFBD), (0xF0A0, 0xF0B3)):
+    _UNSPACED[_first:_last + 1] = True
+
+
+def _set_apart(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put spaces around every character of a script without them, so that each is a word."""
+    lead = np.flatnonzero(data[:-2] >= 0xE0)
+    lead = lead[_UNSPACED[data[lead].astype(np.int64) << 8 | data[lead + 1]]]
+    if not len(lead):
+        return data, offsets
+    edges = np.union1d(lead, np.minimum(lead + 3 + (data[lead] >= 0xF0), len(data)))
+    return np.insert(data, edges, 32), offsets + np.searchsorted(edges, offsets)
+
 
 def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for first, _, data, offsets in text_blocks(texts):
-        yield first, *word_hashes(_PLAIN[data], offsets)
+        yield first, *word_hashes(*_set_apart(_PLAIN[data], offsets))
 
 
 def _pieces(bounds: np.ndarray, length: int) -> np.ndarray:
@@ -120,8 +136,10 @@ class Item:
     """A benchmark item's words, ready to be matched in order."""
 
     def __init__(self, item_id: int, words: np.ndarray, space: TermSpace):
-        self.item_id, self.n = item_id, len(words)
-        self.fewest = self.n - int((1 - MIN_SUBSEQUENCE) * self.n + 1e-6)
+        self.item_id, self.n, self.words = item_id, len(words), words
+        self.fewest = self.n
+        if self.n >= SHORTEST_REWORDED:
+            self.fewest -= int((1 - MIN_SUBSEQUENCE) * self.n + 1e-6)
         self.step = max(STEP, self.n // STEP)
         #: Words compared at a time: the item's length and room for a shifted start and added words.
         self.reach = self.n + 2 * self.step
@@ -138,8 +156,8 @@ class Item:
         """Length of the longest common subsequence with these words."""
         full = (1 << self.n) - 1
         row = full
-        for word in words:
-            hit = row & self.places.get(word, 0)
+        for places in filter(None, map(self.places.get, words)):
+            hit = row & places
             row = (row + hit | row - hit) & full
         return self.n - row.bit_count()
 
@@ -156,6 +174,9 @@ class Item:
     def best_place(self, words: np.ndarray, space: TermSpace) -> tuple[float, float]:
         """(subsequence share, cosine) where these words match the item best, or zeros."""
         best = (0.0, 0.0)
+        if self.n < SHORTEST_REWORDED:
+            whole = len(words) >= self.n and (np.lib.stride_tricks.sliding_window_view(words, self.n) == self.words).all(1).any()
+            return (1.0, 1.0) if whole else best
         if self.subsequence(words.tolist()) < self.fewest:  # nor does any part of them reach it
             return best
         for i in range(0, len(words), self.step):
@@ -210,7 +231,8 @@ class Items:
         start = at - (at - begin) % span
         earlier = start > begin
         start = np.concatenate([start, (start - span)[earlier]])
-        start, entry = np.divmod(np.unique(start * len(self.holder) + np.concatenate([entry, entry[earlier]])), len(self.holder))
+        keys = np.sort(start * len(self.holder) + np.concatenate([entry, entry[earlier]]))
+        start, entry = np.divmod(keys[np.diff(keys, prepend=-1) > 0], len(self.holder))  # each word once a stretch
         pairs, place = np.unique(start * len(self.items) + self.holder[entry], return_inverse=True)
         held = np.bincount(place, self.times[entry], len(pairs))
         for pair in pairs[held >= self.needed[pairs % len(self.items)]].tolist():
@@ -241,8 +263,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, cosine, subsequence) for every item found in a document.
 
     ``benchmark`` has (item_id, text) and is searched in blocks of bounded size. Null and
-    empty texts hold nothing; items of fewer than eight words are not searched. A repeated
-    item or document gives its rows again.
+    empty texts hold nothing; items of fewer than eight words are found only word for word. A
+    repeated item or document gives its rows again.
     """
     space = fit_term_space(docs)
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
@@ -253,7 +275,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()
         texts = pa.array([r.text for r in rows], pa.string())
         items = Items([Item(rows[first + j].item_id, words[a:b], space) for first, words, bounds in _words(texts)
-                       for j, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b - a >= SHORTEST_ITEM])
+                       for j, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a])
 
         def search(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:

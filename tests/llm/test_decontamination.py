@@ -36,6 +36,16 @@ def test_reworded_items_without_their_rarest_words_are_found(spark, documents, p
     assert found == {(3, 0), (4, 1), (5, 2)}
 
 
+def test_short_items_and_scripts_without_spaces(spark, documents, prose):
+    items = ["Who wrote Hamlet?", "水的沸点是多少", "日本の首都はどこにありますか。教えてください"]
+    docs = [(i, prose(150, i)) for i in range(60)]
+    docs += [(100, f"{prose(70, 1)} who wrote Hamlet {prose(9, 2)}"), (101, "Hamlet, who wrote letters"), (102, "请问水的沸点是多少度"), (103, "水的沸点不是多少")]
+    docs += [(104, "さて、日本国の首都はどこにあるか。教えてください"), (105, "who wrote"), (106, "Hamlet")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(docs), benchmark).collect()}
+    assert found == {(100, 0), (102, 1), (104, 2)}
+
+
 def test_stored_documents_with_verbatim_items(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     read = lambda name: spark.read.parquet(os.path.join(folder, f"{name}.parquet")).collect()
