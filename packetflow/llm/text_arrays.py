@@ -91,3 +91,57 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield np.unique(rolled[a:b - size + 1])
             else:
                 yield mix((words[a:b] * scale[:b - a]).sum(keepdims=True) + np.uint64(b - a)) if b > a else rolled[:0]
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte runs that begin at ``starts`` and end where the next begins."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(starts, append=len(data))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+    codes = _BYTE_CODES[data[starts[0]:]] * powers(int(lengths.max()))[place]
+    return mix(np.add.reduceat(codes, starts - starts[0]))
+
+
+def ragged(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Indices of all elements of the runs [begin, begin + length), one run after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(begins - before, lengths)
+
+
+class IntMap:
+    """Values of 64-bit keys, looked up for whole arrays at a time.
+
+    Keys that find their slot taken move to a further, smaller table.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.tables = []
+        while len(keys):
+            bits = int(4 * len(keys)).bit_length()
+            slots = self._slots(keys, bits)
+            taken, first = np.unique(slots, return_index=True)
+            held, kept = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.int64)
+            held[taken], kept[taken] = keys[first], values[first]
+            self.tables.append((bits, held, kept))
+            keys, values = np.delete(keys, first), np.delete(values, first)
+
+    @staticmethod
+    def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
+        return ((keys.view(np.uint64) * _BASE) >> np.uint64(64 - bits)).view(np.int64)
+
+    def get(self, keys: np.ndarray, missing: int = -1) -> np.ndarray:
+        """The values of non-negative keys, ``missing`` for keys that have none."""
+        out = np.full(len(keys), missing, np.int64)
+        left = None
+        for bits, held, kept in self.tables:
+            slots = self._slots(keys, bits)
+            found = held[slots]
+            hit = np.flatnonzero(found == keys)
+            out[hit if left is None else left[hit]] = kept[slots[hit]]
+            other = np.flatnonzero((found != keys) & (found >= 0))
+            left = other if left is None else left[other]
+            if not len(left):
+                break
+            keys = keys[other]
+        return out
