@@ -269,7 +269,7 @@ class AutomatonEncoder:
     stand for those tokens, otherwise they are plain text.
     """
 
-    ROOM = 1_000_000
+    ROOM = 600_000
 
     def __init__(self, path: str, specials: bool = True):
         with open(path, encoding="utf-8") as f:

@@ -10,21 +10,19 @@ carries a checksum of its code. Blocks lie in ascending doc_id order in Parquet
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
 
+from packetflow.llm.merge_automaton import TOKENIZER, automaton_encoder
+from packetflow.llm.text_arrays import text_blocks
 from packetflow.session import new_run_folder
 
-TOKENIZER = "byte_bpe_50k.json"
 END = 2
 LANES = 1024
 BLOCK_TOKENS = 1 << 19
@@ -33,76 +31,6 @@ _BITS = 20
 _LOW = np.uint64(1 << 31)
 
 
-class _Pieces(dict):
-    """Ids of text that the tokenizer does not cut any further, which its merges never cross."""
-
-    def __init__(self, model: models.Model):
-        super().__init__()
-        self.model = model
-        # The model's alphabet: printable Latin-1 characters stand for themselves, the
-        # other bytes, in order, for the characters from U+0100 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        other = [b for b in range(256) if b not in plain]
-        self.alphabet = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
-
-    def __missing__(self, piece: str) -> bytes:
-        symbols = piece.encode().decode("latin-1").translate(self.alphabet)
-        ids = np.array([token.id for token in self.model.tokenize(symbols)], "<u4").tobytes()
-        if len(piece) < 40:
-            self[piece] = ids
-        return ids
-
-
-class TextEncoder(dict):
-    """Ids of texts as little-endian 32-bit bytes, remembered by word and by piece.
-
-    A byte-level tokenizer never joins a word with the white space after it, so a text is
-    the sum of its words, each with the white space before it. Texts with rarer kinds of
-    white space or with the string of a special token are encoded whole, as all texts are
-    if the tokenizer changes them before it cuts them.
-    """
-
-    WORDS = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
-    WHOLE = re.compile(r"[^\S \n\t\r]|<\|")
-    ROOM = 900_000
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.pieces = _Pieces(self.tokenizer.model)
-        self.cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        if self.tokenizer.normalizer is not None:
-            self.encode = self.whole
-
-    def __missing__(self, word: str) -> bytes:
-        body = word[1:] if word[0] == " " else word
-        if body.isalpha():
-            ids = self.pieces[word]
-        elif body[:-1].isalpha():  # most often a comma or a full stop at the end
-            ids = self.pieces[word[:-1]] + self.pieces[word[-1]]
-        else:
-            ids = b"".join([self.pieces[word[a:b]] for _, (a, b) in self.cut(word)])
-        if len(word) < 40:
-            self[word] = ids
-        return ids
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if self.WHOLE.search(text):
-            return self.whole(text)
-        for known in (self, self.pieces):
-            if len(known) > self.ROOM:
-                known.clear()
-        return b"".join(map(self.__getitem__, self.WORDS.findall(text)))
-
-
-@lru_cache(1)
-def text_encoder(path: str) -> TextEncoder:
-    return TextEncoder(path)
-
-
 class TokenCoder:
     """Codes id sequences with one frequency table; ids that never occur have none."""
 
@@ -175,17 +103,19 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end: int | Non
     ascending doc_id order, a null id first; rows that repeat an id lie side by side.
     """
     spark = docs.sparkSession
-    close = b"" if end is None else np.array([end], "<u4").tobytes()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = text_encoder(tokenizer)
-        narrow = own.tokenizer.get_vocab_size() <= 1 << 16
+        own = automaton_encoder(tokenizer)
+        width = 2 if len(own.automaton.width) <= 1 << 16 else 4
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                ids = [own.encode(t.as_py() or "") + close for t in part.column("text")]
-                ids = [np.frombuffer(i, "<u4").astype("<u2").tobytes() for i in ids] if narrow else ids
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "width": pa.array([2 if narrow else 4] * len(part), pa.int32()), "ids": pa.array(ids, pa.binary())})
+            for first, last, data, offsets in text_blocks(batch.column("text")):
+                ids, counts = own.encode(data, offsets)
+                bounds = np.cumsum(counts)
+                if end is not None:
+                    ids, bounds = np.insert(ids, bounds, end), bounds + np.arange(1, len(bounds) + 1)
+                bounds = pa.array((np.concatenate([[0], bounds]) * width).astype(np.int32))
+                blob = pa.Array.from_buffers(pa.binary(), last - first, [None, bounds.buffers()[1], pa.py_buffer(ids.astype(f"<u{width}").tobytes())])
+                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(first, last - first), "width": pa.array([width] * (last - first), pa.int32()), "ids": blob})
 
     plain = os.path.join(new_run_folder(spark, "token-ids"), "ids")
     docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

@@ -2,23 +2,32 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from packetflow.llm.token_store import BLOCK_TOKENS, TOKENIZER, TextEncoder, TokenCoder, document_tokens, read_token_store, write_token_store
+from packetflow.llm.merge_automaton import TOKENIZER, AutomatonEncoder
+from packetflow.llm.text_arrays import text_blocks
+from packetflow.llm.token_store import BLOCK_TOKENS, TokenCoder, document_tokens, read_token_store, write_token_store
 from packetflow.session import new_run_folder
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER)
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    return AutomatonEncoder(PATH), Tokenizer.from_file(PATH)
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from(["a", "Word", "'s", "12", " ", "  ", "\n", "\t", "\r", "é", "!", "...", " ", "\x1c", "\x0b", "　", "<|endoftext|>", "日", "don't", "_"]), max_size=12).map("".join))
-def test_words_add_up_to_the_text(text):
-    encoder = test_words_add_up_to_the_text.__dict__.setdefault("own", TextEncoder(PATH))
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+def test_words_add_up_to_the_text(encoders, text):
+    encoder, tokenizer = encoders
+    (_, _, data, offsets), = text_blocks(pa.array([text]))
+    assert encoder.encode(data, offsets)[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("n", [0, 1, 63, 1000, 300_001])
