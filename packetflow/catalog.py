@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetflow.operators import capture_quality, clean, display, enrich, features, lifecycle
-from packetflow.operators import detection, traffic
+from packetflow.operators import contacts, detection, evidence, requests, traffic
 from packetflow.operators.decode import (
     decode_packets as _decode,
     distinct_packets,
@@ -152,6 +152,11 @@ def expired_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.expired_flows(flows, AS_OF)
 
 
+def flows_expired_by_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows that have idled out at the time of the run."""
+    return lifecycle.expired_flows(flow_table(_packets(spark, data_dir), extra=()))
+
+
 def active_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.active_flow_counts(flow_table(_packets(spark, data_dir)))
 
@@ -185,6 +190,22 @@ def flow_active_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.flow_active_idle_time(_packets(spark, data_dir))
 
 
+def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows with the host that opened them, stored since the reports read them several times."""
+    checkpoint_root(spark)
+    return contacts.contacts(_packets(spark, data_dir)).checkpoint()
+
+
+def flow_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each flow's two hosts did in the minute up to its start: signs of scans and floods."""
+    return contacts.flow_context_features(_contacts(spark, data_dir))
+
+
+def contact_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each host's contacts with each service are spaced: a sign of infected hosts."""
+    return contacts.contact_regularity(_contacts(spark, data_dir))
+
+
 def half_open_tcp_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.half_open_tcp_flows(_packets(spark, data_dir))
 
@@ -225,8 +246,23 @@ def attack_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.attack_timeline(labelled)
 
 
+def incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one JSON report per known attack with the traffic behind it; return the reports."""
+    checkpoint_root(spark)
+    flows = _flow_counters(_packets(spark, data_dir)).checkpoint()
+    reports = evidence.incident_reports(flows, read_table(spark, data_dir, "attack_windows"))
+    out = os.path.join(new_run_folder(spark, "incident-reports"), "reports")
+    batch.write_reports(reports, out)
+    return batch.read_reports(spark, out, reports.schema)
+
+
 # Traffic reports
 
+def http_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web requests in captured traffic, where injection attacks show."""
+    return requests.http_request_log(_frames(spark, data_dir))
+
+
 def traffic_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.traffic_timeline(_distinct_packets(spark, data_dir), "second")
 
@@ -524,6 +560,11 @@ def attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select(*FLOW_COLUMNS[:7], "label", "predicted_type", "confidence")
 
 
+def attack_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the detector recognises each attack type on flows it was not trained on."""
+    return detection.recognition(detection.cross_predictions(_labelled_features(spark, data_dir)))
+
+
 def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions, model = _trained(spark, data_dir)
     predictions = predictions.persist()

@@ -210,9 +210,17 @@ def _decode_stages() -> list[dict[str, str]]:
     return stages
 
 
-def _decode_statement() -> str:
+# The bytes behind the TCP header, whose length the header gives; null in other packets.
+_TCP_HEADER = f"shiftright({_u('_th + 12', 1)}, 4) * 4"
+TCP_PAYLOAD = (f"CASE WHEN _tcp AND {_TCP_HEADER} >= 20 AND _th + {_TCP_HEADER} <= _len "
+               f"THEN substr(frame, CAST(_th + {_TCP_HEADER} + 1 AS INT)) END")
+
+
+def _decode_statement(**extra: str) -> str:
     """One SQL statement: nested projections, one per stage, over the frames parameter.
 
+    ``extra`` are further columns of the result, as expressions over those of the stages.
+
     Each intermediate value is its own column, so the optimizer evaluates it
     once instead of copying its expression into every user; all stages still
     fuse into one generated-code stage.
@@ -228,12 +236,13 @@ def _decode_statement() -> str:
     # expression, so reject_reason is routed through one (a partition id is never
     # negative, so the value is unchanged). A filter on a decoded column pushed
     # below these projections would otherwise carry a copy of the whole decode.
-    out = list(PACKET_COLUMNS) + [
+    out = list(PACKET_COLUMNS) + [f"{expr} AS {name}" for name, expr in extra.items()] + [
         "CASE WHEN spark_partition_id() < 0 THEN '' ELSE reject_reason END AS reject_reason"]
     return f"SELECT {', '.join(out)} FROM ({query}) decoded"
 
 
 _DECODE_SQL = _decode_statement()
+_PAYLOAD_SQL = _decode_statement(payload=TCP_PAYLOAD)
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
@@ -246,6 +255,14 @@ def decode_frames(frames: DataFrame) -> DataFrame:
         "sensor_id", "seq", "timestamp", "link_type", "frame"))
 
 
+def decode_tcp_payloads(frames: DataFrame) -> DataFrame:
+    """Packets of first or unfragmented TCP segments, with the ``payload`` bytes they carry."""
+    decoded = frames.sparkSession.sql(_PAYLOAD_SQL, frames=frames.select(
+        "sensor_id", "seq", "timestamp", "link_type", "frame"))
+    return decoded.filter(F.col("reject_reason").isNull() & F.col("payload").isNotNull()).select(
+        *PACKET_COLUMNS, "payload")
+
+
 def decode_packets(frames: DataFrame) -> DataFrame:
     """Frames to packet records; rejected frames are left out.
 
