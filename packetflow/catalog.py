@@ -35,6 +35,7 @@ from packetflow.plans import batch, upsert
 from packetflow.schemas import FLOW_COLUMNS, FLOW_COUNTER_COLUMNS, PACKET_COLUMNS
 from packetflow.session import checkpoint_root, ensure_utc, new_run_folder
 from packetflow.sources import pcap
+from packetflow.streaming import captures
 from packetflow.streaming import flows as streaming_flows
 from packetflow.streaming import packets as streaming_packets
 from packetflow.streaming import state as streaming_state
@@ -467,6 +468,14 @@ def live_flows_from_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.emitted(spark).select(*FLOW_COLUMNS)
 
 
+def live_flows_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a flows table current from capture files read as a stream; return the flows."""
+    ensure_utc(spark)
+    job = captures.CaptureFlowTable(new_run_folder(spark, "capture-flows"))
+    job.start(captures.capture_stream(spark, os.path.join(data_dir, "capture_file[s].parquet"))).awaitTermination()
+    return job.flows(spark)
+
+
 def stream_late_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: eligible packets dropped as later than the allowed lateness,
     and flows emitted, for a stream run with a 10 s lateness bound."""
