@@ -8,7 +8,8 @@ overlap must reach. Large sets meet in the inverted lists of their rarest shingl
 boundary between them is the set size at which the subsets cost more than the lists.
 
 Sets that meet, directly or through others, form a cluster. A cluster is compared exactly,
-in blocks of bounded size, and reports only a spanning forest of its links.
+in blocks of bounded size, and reports only a spanning forest of its links. Sets that are
+known to belong together are not compared again.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from packetflow.llm.text_arrays import mix, shingle_sets
 from packetflow.session import new_run_folder
 
 BLOCK_SETS = 512
+#: About so many sets of a cluster of several blocks are compared with all of its sets.
+PIVOTS = 8
 BROADCAST_IDS = 500_000
 #: Sets above this size never enumerate subsets.
 LARGEST_LIGHT = 20
@@ -128,6 +131,17 @@ def _linked(percent: int):
     return compare
 
 
+def _blocks(clusters: DataFrame) -> DataFrame:
+    """Deal the sets of each cluster (node, root) to blocks of about BLOCK_SETS."""
+    sizes = clusters.groupBy("root").agg(F.count("*").alias("sets"), F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    return clusters.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+
+
+def _compare(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among the sets that are placed together in (root, i, j)."""
+    return sets.join(placed.withColumnRenamed("node", "content"), "content").groupBy("root", "i", "j").applyInArrow(_linked(percent), "a long, b long")
+
+
 def group_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -167,13 +181,20 @@ def group_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataF
     first = met.groupBy("signature").agg(F.min("content").alias("b"))
     clusters = connected_components(met.join(first, "signature").select(F.col("content").alias("a"), "b")).checkpoint()
 
-    blocks = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    placed = clusters.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    paired = placed.select(F.col("node").alias("content"), "root", "own", other.alias("other")).select(
-        "content", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    links = sets.join(paired, "content").groupBy("root", "i", "j").applyInArrow(_linked(percent), "a long, b long")
-    joined = connected_components(links)
+    # First each block of a cluster is compared within itself and with a few sets of the whole
+    # cluster, which nearly always joins a group of copies. Only sets that still share a
+    # signature with a set of another group can have further links.
+    placed = _blocks(clusters)
+    spread = placed.where((F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.col("sets")) < PIVOTS)).withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).where("block != own")
+    near = placed.select("node", "root", F.col("own").alias("i")).union(spread.select("node", "root", "block")).withColumn("j", F.col("i"))
+    links = _compare(sets, near, percent).checkpoint()
+    large = placed.where("blocks > 1").select("node", "root")
+    group = connected_components(links).select(F.col("node").alias("content"), F.col("root").alias("group"))
+    held = met.join(large.select(F.col("node").alias("content"), "root"), "content").join(group, "content", "left").withColumn("group", F.coalesce("group", "content"))
+    mixed = held.groupBy("signature").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("signature")
+    open_sets = _blocks(held.join(mixed, "signature").select(F.col("content").alias("node"), "root").distinct())
+    paired = open_sets.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).select("node", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    joined = connected_components(links.union(_compare(sets, paired, percent)))
 
     # Every set, its own root where nothing links it.
     owner = F.when(F.col("n") > 0, F.coalesce("root", "content"))

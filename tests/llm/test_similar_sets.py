@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from packetflow.llm import similar_sets
 from packetflow.llm.components import connected_components
 from packetflow.llm.similar_sets import group_similar, similar_documents
 
@@ -64,3 +65,19 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, 102), (102, 101), (7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {i: 0 for i in range(61)} | {100: 100, 101: 100, 102: 100}
+
+
+def test_clusters_of_many_blocks(spark, documents, prose, monkeypatch):
+    """Chains of edited copies: neighbours link, distant ones only through others."""
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", 4)
+    monkeypatch.setattr(similar_sets, "PIVOTS", 1)
+    rows = []
+    for chain in range(3):
+        words = prose(150, chain).split()
+        for i in range(40):
+            rows.append((len(rows), " ".join(words)))
+            words[(i * 37) % 150] = f"edit{chain}x{i}"
+            if i % 8 == 7:
+                words[::10] = [f"more{chain}x{i}x{j}" for j in range(15)]
+    assert sorted(map(tuple, group_similar(documents(rows), 5, 80).collect()), key=str) == by_hand(rows, 5, 80)
+    assert len({r[2] for r in by_hand(rows, 5, 80)}) > 3
