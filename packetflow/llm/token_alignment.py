@@ -100,10 +100,15 @@ class GroupWriter:
 _CHUNK = "chunk string, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary, pairs array<long>, docs array<int>"
 
 
+def _place_width(pairs: int) -> int:
+    """Bytes of a link's place in its chunk's list of pairs."""
+    return 2 if pairs <= 1 << 16 else 4
+
+
 def _aligned(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
     """One row per document, in chunks whose first row lists the chunk's id pairs.
 
-    ``links`` are 32-bit places in that list, ``docs`` how many of the chunk's documents
+    ``links`` are places in that list, ``docs`` how many of the chunk's documents
     hold each pair.
     """
 
@@ -119,12 +124,13 @@ def _aligned(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
             owner = np.repeat(np.arange(len(n_links)), n_links)
             own = np.unique(which * len(n_links) + owner) // max(len(n_links), 1)
             bounds = np.concatenate([[0], np.cumsum(n_links)]).tolist()
-            blob = which.astype("<u4").tobytes()
+            width = _place_width(len(known))
+            blob = which.astype(f"<u{width}").tobytes()
             lists = np.zeros(len(keys) + 1, np.int32)
             lists[1:] = len(known)
             return pa.record_batch({
                 "chunk": pa.array([f"{task}-{chunk}"] * len(keys)), "doc_id": keys, "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "groups_sha256": pa.array(shas, pa.string()),
-                "links": pa.array([blob[4 * a:4 * b] for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary()),
+                "links": pa.array([blob[width * a:width * b] for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary()),
                 "pairs": pa.ListArray.from_arrays(pa.array(lists), pa.array(known)), "docs": pa.ListArray.from_arrays(pa.array(lists), pa.array(np.bincount(own, minlength=len(known)).astype(np.int32)))})
 
         for batch in batches:
@@ -177,9 +183,9 @@ def _add_counts(rows: pa.Table, counts: pa.Table) -> pa.Table:
     """Look the links of a chunk's documents up in the counts of its id pairs."""
     order = np.argsort(counts.column("pair").to_numpy())
     n, best = counts.column("n").to_numpy()[order], counts.column("best").to_numpy(zero_copy_only=False)[order]
-    sums, bests = [], []
+    sums, bests, places_as = [], [], f"<u{_place_width(len(n))}"
     for links in rows.column("links"):
-        places = np.frombuffer(links.as_buffer(), "<u4")
+        places = np.frombuffer(links.as_buffer(), places_as)
         sums.append(int(n[places].sum()))
         bests.append(int(best[places].sum()))
     return rows.select(["doc_id", "n_a", "n_b", "n_groups", "n_links"]).append_column("n_best", pa.array(bests, pa.int64())).append_column(
