@@ -515,27 +515,24 @@ def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_id", "consumer", "delivered", "error", "rows")
 
 
-def _aggregate_stream(spark: SparkSession, data_dir: str, width: str, slide: str | None,
-                      by: tuple[str, ...]) -> DataFrame:
-    root = new_run_folder(spark, "traffic-stream")
-    packets = streaming_packets.timely_packet_stream(_frame_stream(spark, data_dir))
+def _window_totals(spark: SparkSession, data_dir: str, width: str, slide: str | None,
+                   by: tuple[str, ...]) -> DataFrame:
+    packets = streaming_packets.packet_stream(_frame_stream(spark, data_dir))
     if by:
         packets = packets.filter(F.col("src_ip").isNotNull())
-    agg = streaming_packets.traffic_per_window(packets, width, slide, by)
-    out = os.path.join(root, "updates")
-    streaming_packets.start_update_aggregate(agg, out, os.path.join(root, "checkpoint")) \
-        .awaitTermination()
-    return streaming_packets.read_latest(spark, out, ["sensor_id", "window_start", *by])
+    job = streaming_packets.WindowTotals(new_run_folder(spark, "traffic-stream"), width, slide, by, LATENESS)
+    job.start(packets).awaitTermination()
+    return job.totals(spark)
 
 
 def streaming_traffic_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = _aggregate_stream(spark, data_dir, "1 minute", None, ())
-    return latest.select("sensor_id", "window_start", "packets", "bytes")
+    totals = _window_totals(spark, data_dir, "1 minute", None, ())
+    return totals.select("sensor_id", "window_start", "packets", "bytes")
 
 
 def streaming_top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = _aggregate_stream(spark, data_dir, "5 minutes", "1 minute", ("src_ip",))
-    return streaming_packets.top_talkers(latest, 10)
+    totals = _window_totals(spark, data_dir, "5 minutes", "1 minute", ("src_ip",))
+    return streaming_packets.top_talkers(totals, 10)
 
 
 def streaming_active_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
