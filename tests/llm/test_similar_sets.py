@@ -70,7 +70,6 @@ def test_components_of_a_long_chain(spark):
 def test_clusters_of_many_blocks(spark, documents, prose, monkeypatch):
     """Chains of edited copies: neighbours link, distant ones only through others."""
     monkeypatch.setattr(similar_sets, "BLOCK_SETS", 4)
-    monkeypatch.setattr(similar_sets, "PIVOTS", 1)
     rows = []
     for chain in range(3):
         words = prose(150, chain).split()
