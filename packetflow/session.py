@@ -57,6 +57,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_run_folders: set[str] = set()
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one job run."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    folder = os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _run_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, run_folder: str, *tables: str) -> None:
+    """Delete intermediate tables of a run folder that this process made; all of it without names."""
+    if run_folder not in _run_folders:
+        raise ValueError(f"{run_folder} was not made by this run")
+    for path in [os.path.join(run_folder, t) for t in tables] or [run_folder]:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
