@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 
 from packetflow.llm.components import connected_components
 from packetflow.llm.text_arrays import mix, shingle_sets
-from packetflow.session import new_run_folder
+from packetflow.session import discard, new_run_folder
 
-BLOCK_SETS = 512
+#: A block of a cluster holds about this many sets at most, and this many hashes.
+BLOCK_SETS = 1024
+BLOCK_HASHES = 1_000_000
 BROADCAST_IDS = 500_000
 #: Sets above this size never enumerate subsets.
 LARGEST_LIGHT = 20
@@ -135,11 +137,16 @@ def group_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataF
     hundred; ``component_id`` is the smallest doc_id that links lead to. Null, empty and
     blank texts have empty sets and link with nothing. Rows that repeat a doc_id keep a
     row each and belong together only if their texts do. Sets are of 64-bit hashes.
+    The result is stored; the tables that led to it are deleted.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "similar-sets")
-    _sets(docs, shingle, percent, whole=False).write.parquet(os.path.join(folder, "sketch"))
-    sketch = spark.read.parquet(os.path.join(folder, "sketch"))
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(os.path.join(folder, name))
+        return spark.read.parquet(os.path.join(folder, name))
+
+    sketch = stored(_sets(docs, shingle, percent, whole=False), "sketch")
 
     # Sets whose smallest hashes mostly occur nowhere else cannot have a partner. The second
     # time, only sets that are left count.
@@ -149,25 +156,24 @@ def group_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataF
         posted = left.select("content", "n", F.explode("tokens").alias("token"))
         common = posted.groupBy("token").agg(F.min("content").alias("x"), F.max("content").alias("y")).where("x != y").select("token")
         possible = posted.join(common, "token").groupBy("content", "n").agg(F.count_distinct("token").alias("seen")).where(F.col("seen") >= enough)
-        possible.select("content").write.parquet(os.path.join(folder, f"possible-{i}"))
-        possible = broadcast_if_few(spark.read.parquet(os.path.join(folder, f"possible-{i}")))
-        left = left.join(possible, "content", "left_semi")
-    left.groupBy("content").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct().write.parquet(os.path.join(folder, "chosen"))
-    texts = docs.select("doc_id", "text").join(broadcast_if_few(spark.read.parquet(os.path.join(folder, "chosen"))), "doc_id", "left_semi")
-    _sets(texts, shingle, percent, whole=True).select("content", "n", "tokens").where("n > 0").dropDuplicates(["content"]).write.parquet(os.path.join(folder, "sets"))
-    sets = spark.read.parquet(os.path.join(folder, "sets"))
+        left = left.join(broadcast_if_few(stored(possible.select("content"), f"possible-{i}")), "content", "left_semi")
+    chosen = stored(left.groupBy("content").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "chosen")
+    texts = docs.select("doc_id", "text").join(broadcast_if_few(chosen), "doc_id", "left_semi")
+    sets = stored(_sets(texts, shingle, percent, whole=True).select("content", "n", "tokens").where("n > 0").dropDuplicates(["content"]), "sets")
 
     # Shingles that several of these sets hold, rarest first.
     held = sets.select("content", "n", F.explode("tokens").alias("token"))
     lists = held.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
     ranked = F.array_sort(F.collect_list(F.struct("sets", "token")))
-    nodes = (held.join(lists, "token").groupBy("content", "n").agg(ranked.alias("r"))
-             .select("content", "n", F.col("r.token").alias("shared"), F.col("r.sets").alias("lengths")).where(F.size("shared") * 100 >= F.col("n") * percent).checkpoint())
-    met = _signatures(nodes.select("content", "n", "shared"), _boundary(nodes, percent), percent).checkpoint()
+    nodes = stored(held.join(lists, "token").groupBy("content", "n").agg(ranked.alias("r"))
+                   .select("content", "n", F.col("r.token").alias("shared"), F.col("r.sets").alias("lengths")).where(F.size("shared") * 100 >= F.col("n") * percent), "nodes")
+    met = stored(_signatures(nodes.select("content", "n", "shared"), _boundary(nodes, percent), percent), "signatures")
     first = met.groupBy("signature").agg(F.min("content").alias("b"))
-    clusters = connected_components(met.join(first, "signature").select(F.col("content").alias("a"), "b")).checkpoint()
+    clusters = connected_components(met.join(first, "signature").select(F.col("content").alias("a"), "b"))
+    clusters = stored(clusters.join(sets.select(F.col("content").alias("node"), "n"), "node"), "clusters")
+    discard(spark, folder, "nodes", "signatures")
 
-    blocks = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    blocks = clusters.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_HASHES)).alias("blocks"))
     placed = clusters.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     paired = placed.select(F.col("node").alias("content"), "root", "own", other.alias("other")).select(
@@ -179,7 +185,10 @@ def group_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataF
     owner = F.when(F.col("n") > 0, F.coalesce("root", "content"))
     rooted = sketch.select("doc_id", "n", "content").join(joined.withColumnRenamed("node", "content"), "content", "left").select("doc_id", "n", owner.alias("root"))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(smallest, "root", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    groups = rooted.join(smallest, "root", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    groups = stored(groups, "groups")
+    discard(spark, folder, "sketch", "possible-0", "possible-1", "chosen", "sets", "clusters")
+    return groups
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
