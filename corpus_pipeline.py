@@ -2,7 +2,8 @@
 
 ``run`` applies the stages in order. Each stage works on all that the one before it kept,
 and its result is written as Parquet below the shared checkpoint folder and read again, so a
-lost executor costs no more than a part of one stage.
+lost executor costs no more than a part of one stage. A stage's table is deleted once the next
+stage has written its own.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetflow.llm import decontamination, line_dedup, pieces, quality, similar_sets
-from packetflow.session import new_run_folder
+from packetflow.session import discard, new_run_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest doc_id of every group of near copies, and one of repeated rows."""
-    groups = similar_sets.group_similar(docs).checkpoint()
+    groups = similar_sets.group_similar(docs)
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min(F.col("component_id") != F.col("doc_id")).alias("copy"))
     copies = similar_sets.broadcast_if_few(ids.where("copy").select("doc_id"))
     repeated = similar_sets.broadcast_if_few(ids.where("rows > 1 and not copy").select("doc_id"))
@@ -67,4 +68,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         path = os.path.join(folder, str(i))
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if i:
+            discard(spark, folder, str(i - 1))
     return docs
