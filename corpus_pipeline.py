@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetflow.llm import decontamination, line_dedup, pieces, quality, similar_sets
-from packetflow.session import discard, new_run_folder
+from packetflow.session import discard, new_run_folder, store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,9 +65,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
     folder = new_run_folder(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
-        path = os.path.join(folder, str(i))
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = store(stage(spark, docs, data_dir), folder, str(i))
         if i:
             discard(spark, folder, str(i - 1))
     return docs

@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -74,3 +74,27 @@ def discard(spark: SparkSession, run_folder: str, *tables: str) -> None:
     for path in [os.path.join(run_folder, t) for t in tables] or [run_folder]:
         target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+#: Deletes the shuffle files of a finished job at once, not when the driver next collects garbage.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def store(rows: DataFrame, run_folder: str, table: str) -> DataFrame:
+    """Write an intermediate table to a run folder and read it back.
+
+    The table replaces all that led to it, so the shuffle files behind it are deleted as
+    soon as it is written. Jobs of many steps then hold the files of one step at a time.
+    """
+    spark = rows.sparkSession
+    path = os.path.join(run_folder, table)
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_UP)
+        else:
+            spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(rows.schema).parquet(path)
