@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packetflow.session import discard, new_run_folder, store
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, run_folder: str | None = None, name: str = "components") -> DataFrame:
     """(node, root) for every node of the edges (a, b): the smallest node it can reach.
 
     Each step points all neighbours of a node at the smallest of them, first the larger
     neighbours, then the smaller ones, until every node points at its root. A node's edges
-    are only aggregated and joined, never gathered.
+    are only aggregated and joined, never gathered. Each step is stored as a table below
+    ``name`` in the run folder and replaces the one before it; the caller may discard the
+    last one once the result is used.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
-    state = None
+    spark = edges.sparkSession
+    run_folder = run_folder or new_run_folder(spark, "components")
+    edges = store(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), run_folder, os.path.join(name, "0"))
+    state, step = None, 0
     while True:
         both = edges.union(edges.select(F.col("b"), F.col("a")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -22,9 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             both.where("b < a").groupBy("a").agg(F.min("b").alias("b"))).where("a != b").distinct()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a")
-        edges = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b"))).where("a != b").distinct().checkpoint()
+        step += 1
+        edges = store(small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b"))).where("a != b").distinct(),
+                      run_folder, os.path.join(name, str(step)))
+        discard(spark, run_folder, os.path.join(name, str(step - 1)))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        if now == state or not now[0]:
             break
         state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())

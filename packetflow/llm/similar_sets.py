@@ -8,7 +8,8 @@ overlap must reach. Large sets meet in the inverted lists of their rarest shingl
 boundary between them is the set size at which the subsets cost more than the lists.
 
 Sets that meet, directly or through others, form a cluster. A cluster is compared exactly,
-in blocks of bounded size, and reports only a spanning forest of its links.
+in blocks of bounded size, and reports only a spanning forest of its links. Sets that are
+known to belong together are not compared again.
 """
 
 from __future__ import annotations
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 
 from packetflow.llm.components import connected_components
 from packetflow.llm.text_arrays import mix, shingle_sets
-from packetflow.session import discard, new_run_folder
+from packetflow.session import discard, new_run_folder, store
 
 #: A block of a cluster holds about this many sets at most, and this many hashes.
 BLOCK_SETS = 1024
 BLOCK_HASHES = 1_000_000
+#: About so many sets of a cluster of several blocks are compared with all of its sets.
+PIVOTS = 8
 BROADCAST_IDS = 500_000
 #: Sets above this size never enumerate subsets.
 LARGEST_LIGHT = 20
@@ -130,6 +133,17 @@ def _linked(percent: int):
     return compare
 
 
+def _blocks(clusters: DataFrame) -> DataFrame:
+    """Deal the sets of each cluster (node, root, n) to blocks of bounded size."""
+    sizes = clusters.groupBy("root").agg(F.count("*").alias("sets"), F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_HASHES)).alias("blocks"))
+    return clusters.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+
+
+def _compare(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among the sets that are placed together in (root, i, j)."""
+    return sets.join(placed.withColumnRenamed("node", "content"), "content").groupBy("root", "i", "j").applyInArrow(_linked(percent), "a long, b long")
+
+
 def group_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -143,8 +157,7 @@ def group_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataF
     folder = new_run_folder(spark, "similar-sets")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(os.path.join(folder, name))
-        return spark.read.parquet(os.path.join(folder, name))
+        return store(rows, folder, name)
 
     sketch = stored(_sets(docs, shingle, percent, whole=False), "sketch")
 
@@ -169,17 +182,27 @@ def group_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataF
                    .select("content", "n", F.col("r.token").alias("shared"), F.col("r.sets").alias("lengths")).where(F.size("shared") * 100 >= F.col("n") * percent), "nodes")
     met = stored(_signatures(nodes.select("content", "n", "shared"), _boundary(nodes, percent), percent), "signatures")
     first = met.groupBy("signature").agg(F.min("content").alias("b"))
-    clusters = connected_components(met.join(first, "signature").select(F.col("content").alias("a"), "b"))
+    clusters = connected_components(met.join(first, "signature").select(F.col("content").alias("a"), "b"), folder, "meetings")
     clusters = stored(clusters.join(sets.select(F.col("content").alias("node"), "n"), "node"), "clusters")
-    discard(spark, folder, "nodes", "signatures")
-
-    blocks = clusters.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_HASHES)).alias("blocks"))
-    placed = clusters.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    paired = placed.select(F.col("node").alias("content"), "root", "own", other.alias("other")).select(
-        "content", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    links = sets.join(paired, "content").groupBy("root", "i", "j").applyInArrow(_linked(percent), "a long, b long")
-    joined = connected_components(links)
+    discard(spark, folder, "nodes", "meetings")
+
+    # First each block of a cluster is compared within itself and with a few sets of the whole
+    # cluster, which nearly always joins a group of copies. Only sets that still share a
+    # signature with a set of another group can have further links.
+    placed = stored(_blocks(clusters), "placed")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    spread = placed.where((F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.col("sets")) < PIVOTS)).withColumn("block", every).where("block != own")
+    near = placed.select("node", "root", F.col("own").alias("i")).union(spread.select("node", "root", "block")).withColumn("j", F.col("i"))
+    links = stored(_compare(sets, near, percent), "near-links")
+    large = placed.where("blocks > 1").select(F.col("node").alias("content"), "root", "n")
+    if not large.isEmpty():
+        group = connected_components(links, folder, "near-groups").select(F.col("node").alias("content"), F.col("root").alias("group"))
+        held = stored(met.join(large, "content").join(group, "content", "left").withColumn("group", F.coalesce("group", "content")), "held")
+        mixed = held.groupBy("signature").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("signature")
+        open_sets = stored(_blocks(held.join(mixed, "signature").select(F.col("content").alias("node"), "root", "n").distinct()), "open")
+        paired = open_sets.withColumn("other", every).select("node", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        links = links.union(stored(_compare(sets, paired, percent), "far-links"))
+    joined = connected_components(links, folder, "links")
 
     # Every set, its own root where nothing links it.
     owner = F.when(F.col("n") > 0, F.coalesce("root", "content"))
@@ -187,7 +210,8 @@ def group_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataF
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = rooted.join(smallest, "root", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
     groups = stored(groups, "groups")
-    discard(spark, folder, "sketch", "possible-0", "possible-1", "chosen", "sets", "clusters")
+    discard(spark, folder, "sketch", "possible-0", "possible-1", "chosen", "sets", "signatures", "clusters", "placed",
+            "near-links", "near-groups", "held", "open", "far-links", "links")
     return groups
 
 
