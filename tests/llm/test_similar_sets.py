@@ -67,6 +67,23 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(61)} | {100: 100, 101: 100, 102: 100}
 
 
+def test_settled_components_take_few_tasks(spark):
+    """Edges that already lead to their roots are aggregated once, not joined again."""
+    edges = spark.createDataFrame([(i, i % 5) for i in range(5, 200)], "a long, b long").coalesce(1)
+    context = spark.sparkContext
+    context.setJobGroup("settled components", "")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = dict(map(tuple, connected_components(edges).collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {i: i % 5 for i in range(200)}
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("settled components") for s in status.getJobInfo(job).stageIds}
+    assert sum(info.numCompletedTasks for s in stages if (info := status.getStageInfo(s))) <= 50
+
+
 def test_clusters_of_many_blocks(spark, documents, prose, monkeypatch):
     """Chains of edited copies: neighbours link, distant ones only through others."""
     monkeypatch.setattr(similar_sets, "BLOCK_SETS", 4)
